@@ -356,3 +356,29 @@ def approx_response_delay_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def listed_email_keys(spark: SparkSession, root: str) -> DataFrame:
     return requested_keys(Tables(spark, root).lead_email_list)
+
+
+# Streams: each run processes everything in the table folder, then stops.
+
+def stream_lookup_responses_to_status(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.streaming import jobs as streams
+    return streams.stream_lookup_responses_to_status(
+        spark, root, new_run_dir(spark, "stream_lookup_responses_to_status"))
+
+
+def stream_push_responses_to_queue(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.streaming import jobs as streams
+    return streams.stream_push_responses_to_queue(
+        spark, root, Tables(spark, root).lead_queue, new_run_dir(spark, "stream_push_responses_to_queue"))
+
+
+def stream_new_leads_extract(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.streaming import jobs as streams
+    t = Tables(spark, root)
+    return streams.stream_new_leads_extract(spark, root, t.lead_email_list, t.assessments, t.client_accounts,
+                                            new_run_dir(spark, "stream_new_leads_extract"))
+
+
+def hourly_lookup_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.streaming import jobs as streams
+    return streams.hourly_lookup_outcomes_stream(spark, root, new_run_dir(spark, "hourly_lookup_outcomes_stream"))
