@@ -69,3 +69,18 @@ def resume_push_after_stop(queue: DataFrame, update_log: DataFrame, n: int = 100
     if out_dir is not None:
         apply_push_responses(queue, update_log, out_dir)
     return unsent_rows(next_batch(queue, n), update_log)
+
+
+def queue_and_push(lead: DataFrame, queue: DataFrame | None, queue_path: str, update_log: DataFrame,
+                   factory, log_path: str, field: str, value: str = "Yes", n: int = 10000,
+                   workers: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Queue every linked lead under a new load, push the next batch, record the outcomes.
+
+    The queue after the push is saved to ``<out_dir>/queue`` (a new path) when
+    ``out_dir`` is given, and returned.
+    """
+    from leadmend.operators.remote import remote_push
+    full_queue = export_linked_leads_to_queue(lead, queue, queue_path)
+    log.info("queue holds %d rows", row_count(full_queue).first()["rows"])
+    applied, _ = remote_push(full_queue, update_log, factory, log_path, field, value, n, workers)
+    return applied if out_dir is None else save_progress(applied, f"{out_dir}/queue")
