@@ -382,3 +382,16 @@ def stream_new_leads_extract(spark: SparkSession, root: str) -> DataFrame:
 def hourly_lookup_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
     from leadmend.streaming import jobs as streams
     return streams.hourly_lookup_outcomes_stream(spark, root, new_run_dir(spark, "hourly_lookup_outcomes_stream"))
+
+
+# Identity across leads.
+
+def email_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.operators.identity import email_identity_clusters as clusters
+    new_run_dir(spark, "email_identity_clusters")
+    return clusters(Tables(spark, root).lead_records)
+
+
+def near_duplicate_lead_emails(spark: SparkSession, root: str) -> DataFrame:
+    from leadmend.operators.identity import near_duplicate_emails
+    return near_duplicate_emails(Tables(spark, root).lead_records)
