@@ -395,3 +395,14 @@ def email_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_lead_emails(spark: SparkSession, root: str) -> DataFrame:
     from leadmend.operators.identity import near_duplicate_emails
     return near_duplicate_emails(Tables(spark, root).lead_records)
+
+
+def contact_match_model(spark: SparkSession, root: str) -> DataFrame:
+    """Scored lead-contact candidate pairs whose raw e-mails differ (model trained on linked leads)."""
+    from leadmend.operators.matching import contact_match_model as match
+    from leadmend.operators.matching import lead_owners
+    t = Tables(spark, root)
+    candidates = reports.latest_contact_snapshot(t.crm_contacts)
+    scored, _ = match(t.lead_records, candidates, lead_owners(t.assessments, t.client_accounts))
+    out = new_run_dir(spark, "contact_match_model")
+    return save_progress(scored, f"{out}/scored_pairs")
