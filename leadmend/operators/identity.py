@@ -77,47 +77,60 @@ def email_identity_clusters(lead: DataFrame) -> DataFrame:
                                               "size")
 
 
-def _local(email: Column) -> Column:
-    return F.substring_index(email, "@", 1)
-
-
 def _domain(email: Column) -> Column:
+    """Text after the last '@' (the whole value when there is none)."""
     return F.substring_index(email, "@", -1)
 
 
-def deletion_keys(emails: DataFrame) -> DataFrame:
-    """(email, k): one row per one-deletion variant of the local part, the local part itself included.
+def _local(email: Column) -> Column:
+    """Text before the last '@' (empty when there is none), so local + '@' + domain is the e-mail."""
+    return F.substring(email, F.lit(1), F.length(email) - F.length(_domain(email)) - 1)
+
 
-    An e-mail may yield one key twice (deleting either of two equal letters);
-    the pairs built from the keys are made distinct afterwards.
+def deletion_keys(emails: DataFrame) -> DataFrame:
+    """(email, domain, variant, position): one row per one-deletion variant of the local part.
 
-    ``k`` is a 64-bit hash of (domain, variant).  Positions come from exploding
-    a sequence and each variant is a pair of substrings (code points), all in
-    generated code.  A hash collision can only add a candidate, which the exact
-    distance check then drops.
+    ``position`` is the 1-based code point deleted, or 0 for the local part
+    itself.  Positions come from exploding a sequence and each variant is a pair
+    of substrings, all in generated code.
     """
     local = _local(F.col("email"))
-    positions = emails.select("email", F.explode(F.sequence(F.lit(0), F.length(local))).alias("_i"))
-    variant = F.when(F.col("_i") == 0, local).otherwise(
-        F.concat(F.substring(local, F.lit(1), F.col("_i") - 1), F.substring(local, F.col("_i") + 1, F.lit(1 << 30))))
-    return positions.select("email", F.xxhash64(_domain(F.col("email")), variant).alias("k"))
+    positions = emails.select("email", F.explode(F.sequence(F.lit(0), F.length(local))).alias("position"))
+    pos = F.col("position")
+    variant = F.when(pos == 0, local).otherwise(
+        F.concat(F.substring(local, F.lit(1), pos - 1), F.substring(local, pos + 1, F.lit(1 << 30))))
+    return positions.select("email", _domain(F.col("email")).alias("domain"), variant.alias("variant"), "position")
+
+
+def one_edit_pairs(left: DataFrame, right: DataFrame, ordered: bool = False) -> DataFrame:
+    """(email_a, email_b): different e-mails of one domain whose local parts are exactly one edit apart.
+
+    ``left`` and ``right`` are ``deletion_keys`` outputs.  Two different strings
+    are one insertion, deletion or substitution apart exactly when they share a
+    deletion variant where one side deleted nothing (the insertion) or both
+    deleted the same position (the substitution); strings that share only
+    variants with different deleted positions, such as a transposition, are two
+    edits apart.  So the check is a grouped OR over the shared variants, with no
+    edit-distance computation, and only strings that can be one edit apart ever
+    meet.  ``ordered`` keeps each unordered pair once, as email_a < email_b.
+    """
+    a = left.select(F.col("email").alias("email_a"), "domain", "variant", F.col("position").alias("_pa"))
+    b = right.select(F.col("email").alias("email_b"), "domain", "variant", F.col("position").alias("_pb"))
+    differ = (F.col("email_a") < F.col("email_b")) if ordered else (F.col("email_a") != F.col("email_b"))
+    one_edit = (F.col("_pa") == 0) | (F.col("_pb") == 0) | (F.col("_pa") == F.col("_pb"))
+    return (a.join(b, ["domain", "variant"]).where(differ)
+            .groupBy("email_a", "email_b").agg(F.max(one_edit).alias("_one_edit"))
+            .where(F.col("_one_edit")).select("email_a", "email_b"))
 
 
 def near_duplicate_emails(lead: DataFrame) -> DataFrame:
     """Pairs of distinct normalised e-mails of one domain whose local parts are one edit apart.
 
-    E-mails with other than exactly one '@' are ignored.  Two strings one edit
-    apart always share a one-deletion variant (the shorter string itself for an
-    insertion, the string without the changed character for a substitution), so
-    joining on the (domain, variant) key finds every pair; the built-in
-    Levenshtein distance (code points) then keeps exactly the pairs at distance 1.
+    E-mails with other than exactly one '@' are ignored.  Edits count code
+    points, as Spark's string functions do.
     """
     emails = (lead.where(F.col("email").isNotNull()).select(normalised_email(F.col("email")).alias("email"))
               .distinct().where(F.size(F.split(F.col("email"), "@", -1)) == 2))
     keys = deletion_keys(emails)
-    a = keys.select(F.col("email").alias("email_a"), "k")
-    b = keys.select(F.col("email").alias("email_b"), "k")
-    pairs = a.join(b, "k").where(F.col("email_a") < F.col("email_b")).select("email_a", "email_b").distinct()
-    return (pairs.where((_domain(F.col("email_a")) == _domain(F.col("email_b")))
-                        & (F.levenshtein(_local(F.col("email_a")), _local(F.col("email_b"))) == 1))
-            .select("email_a", "email_b", _domain(F.col("email_a")).alias("domain")))
+    pairs = one_edit_pairs(keys, keys, ordered=True)
+    return pairs.select("email_a", "email_b", _domain(F.col("email_a")).alias("domain"))

@@ -104,3 +104,16 @@ def test_near_duplicates_on_lead_table(spark, data_dir):
     rows = [tuple(r) for r in lead.select("lead_id", "email", "reference_id").collect()]
     got = {tuple(r) for r in near_duplicate_emails(lead).collect()}
     assert got == brute_pairs(rows)
+
+
+def test_one_edit_pairs_on_dense_short_strings(spark):
+    """Every string up to length 4 over two letters, plus some with a third: repeats, swaps, equal letters."""
+    words = {"".join(p) for n in range(5) for p in itertools.product("ab", repeat=n)}
+    words |= {"abc", "acb", "bca", "cab", "aac", "caa", "c"}
+    rows = [(i, f"{w}@d.test", None) for i, w in enumerate(sorted(words))]
+    lead = spark.createDataFrame(rows, SCHEMA)
+    got = {tuple(r) for r in near_duplicate_emails(lead).collect()}
+    want = {(min(a, b), max(a, b), "d.test")
+            for (_, a, _), (_, b, _) in itertools.combinations(rows, 2)
+            if edit_distance(a.split("@")[0], b.split("@")[0]) == 1}
+    assert got == want
