@@ -88,9 +88,22 @@ def extract_requested_leads(email_list: DataFrame, lead: DataFrame, assessment:
     return fill_missing_owner(joined)
 
 
-def order_by_lead_id(df: DataFrame) -> DataFrame:
-    """Ascending lead_id for export; ties in unspecified order."""
-    return df.orderBy(F.col("lead_id").asc_nulls_last())
+def order_by_lead_id(df: DataFrame, first: list[str] | None = None) -> DataFrame:
+    """Ascending lead_id for export (NULL last); ties in unspecified order.
+
+    Rows are range-partitioned on (lead_id, row position) and sorted within each
+    range, so part files in name order ascend by lead_id.  The row position
+    breaks ties, so one lead holding a large share of the rows, even identical
+    rows, is spread over several ranges instead of landing in one task.  It is
+    stable for a file scan, so call this on saved data.  ``first`` columns lead
+    the sort within each range, as a write partitioned by them needs; each
+    output folder still ascends by lead_id.
+    """
+    lead = F.col("lead_id").asc_nulls_last()
+    tagged = df.withColumn("_row", F.monotonically_increasing_id())
+    return (tagged.repartitionByRange(lead, F.col("_row"))
+            .sortWithinPartitions(*[F.col(c) for c in (first or [])], lead, F.col("_row"))
+            .drop("_row"))
 
 
 def not_blank(column: Column) -> Column:

@@ -4,11 +4,12 @@ Stage outputs under ``out_dir``:
 
 * ``extract/``            labelled extract as Parquet (the one materialisation);
 * ``extract_csv/``        the extract as a headed CSV stage file, ascending lead_id;
-* ``clean_csv/``, ``duplicate_csv/``, ``ownerless_csv/``: one headed CSV per split,
-  each ascending by lead_id.
+* ``splits_csv/split=<name>/``: one headed CSV per split (clean, duplicate,
+  ownerless; or unique, duplicate; or kept, ownerless), each ascending by lead_id.
 
 The labelled extract is computed once and saved; every output and count is then
-read from the saved files, so the joins run a single time.
+read from the saved files, so the joins run a single time, and all splits are
+written by one sort and one pass over the saved extract.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from leadmend.operators.audit import split_fill_counts
 from leadmend.operators.extract import extract_requested_leads, order_by_lead_id
 from leadmend.operators.quarantine import label_duplicates, label_extract, label_owner
 from leadmend.schemas import CLEAN, DUPLICATE, EXTRACT_COLUMNS, KEPT, OWNERLESS, UNIQUE
-from leadmend.sources.files import csv_sink, save_progress
+from leadmend.sources.files import csv_sink, csv_sink_by, save_progress
 from leadmend.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,9 @@ def write_extract(tables: Tables, out_dir: str) -> DataFrame:
 
 
 def write_splits(labelled: DataFrame, out_dir: str, splits: list[str]) -> None:
-    for s in splits:
-        rows = labelled.where(F.col("split") == F.lit(s)).select(*EXTRACT_COLUMNS)
-        csv_sink(order_by_lead_id(rows), f"{out_dir}/{s}_csv")
+    """One headed CSV folder per split under ``<out_dir>/splits_csv``, each ascending lead_id."""
+    rows = labelled.where(F.col("split").isin(*splits)).select(*EXTRACT_COLUMNS, "split")
+    csv_sink_by(order_by_lead_id(rows, first=["split"]), f"{out_dir}/splits_csv", "split")
 
 
 def split_duplicate_emails(extract_rows: DataFrame, out_dir: str) -> DataFrame:

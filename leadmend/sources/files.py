@@ -55,6 +55,19 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     writer.csv(path)
 
 
+def csv_sink_by(df: DataFrame, path: str, column: str) -> None:
+    """Write one headed stage file set per value of ``column``, in one pass.
+
+    Rows go to ``<path>/<column>=<value>/`` without the column itself; the row
+    order within each task is kept, so a frame sorted by ``column`` first keeps
+    its order inside every folder.
+    """
+    writer = df.write.mode("errorifexists").partitionBy(column)
+    for key, value in _WRITE_OPTIONS.items():
+        writer = writer.option(key, value)
+    writer.csv(path)
+
+
 def csv_append(df: DataFrame, path: str) -> None:
     """Append to a stage file set, creating it when absent; no de-duplication."""
     csv_sink(df, path, mode="append")

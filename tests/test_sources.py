@@ -80,3 +80,44 @@ def test_key_ranges_and_options():
     assert opts["partitionColumn"] == "lead_id" and opts["numPartitions"] == "4"
     with pytest.raises(ValueError):
         key_ranges("id", 5, 1)
+
+
+def test_split_stage_files_ascend_by_lead_id(spark, scratch):
+    """One pass writes a folder per split; files in name order ascend by lead_id, hot lead included."""
+    import glob
+    import os
+    from collections import Counter
+
+    from leadmend.plans.extract_clean import write_splits
+    from leadmend.schemas import EXTRACT_COLUMNS
+
+    # Made-up extract rows: lead 7 holds most rows, all identical, and some lead ids are NULL.
+    rows = [(7, "hot@x.test", 1, "c", None, 5, "clean")] * 400
+    rows += [(i, f"p{i}@x.test", i % 3, "c", "o@x.test", 0 if i % 4 == 0 else 5,
+              ["clean", "duplicate", "ownerless"][i % 3]) for i in range(1, 300)]
+    rows += [(None, "n@x.test", 2, "c", None, 5, "duplicate")] * 3
+    schema = ("lead_id bigint, lead_email string, client_id bigint, client_name string, client_email string, "
+              "fc_contact_owner_id bigint, split string")
+    saved = save_progress(spark.createDataFrame(rows, schema).repartition(6), f"{scratch}/labelled")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_splits(saved, scratch, ["clean", "duplicate", "ownerless"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    for split in ["clean", "duplicate", "ownerless"]:
+        files = sorted(glob.glob(os.path.join(scratch, "splits_csv", f"split={split}", "part-*.csv")))
+        assert files
+        ids = []
+        for f in files:
+            ids += [None if r["lead_id"] is None else int(r["lead_id"])
+                    for r in csv_scan(spark, f, multiline=False).collect()]
+        present = [i for i in ids if i is not None]
+        assert present == sorted(present)
+        assert all(i is None for i in ids[len(present):])
+        want = Counter(r[0] for r in rows if r[6] == split)
+        assert Counter(ids) == want
+    hot_files = [f for f in glob.glob(os.path.join(scratch, "splits_csv", "split=clean", "part-*.csv"))
+                 if "hot@x.test" in open(f).read()]
+    assert len(hot_files) > 1
+    assert EXTRACT_COLUMNS == csv_scan(spark, os.path.join(scratch, "splits_csv", "split=clean")).columns
