@@ -92,6 +92,12 @@ def hourly_lookup_outcomes_stream(spark: SparkSession, source_dir: str, out_dir:
 
     Repeated log rows are dropped by request id (state keyed by request id),
     then counted per (hour, outcome) with running counts in the state store.
+    No watermark bounds either state: a row arriving hours late is still
+    counted, and a late copy of a counted request is still recognised, which
+    needs every request id seen so far.  That state is spread over the shuffle
+    partitions by request id and kept in RocksDB on local disk with
+    checkpointed changes, so it grows with the log without growing any one
+    task's memory.
     """
     source = file_stream(spark, source_dir, LOOKUP_RESPONSES, file_pattern, max_files_per_trigger)
     classified = (source.dropDuplicates(["request_id"])
