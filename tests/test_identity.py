@@ -117,3 +117,16 @@ def test_one_edit_pairs_on_dense_short_strings(spark):
             for (_, a, _), (_, b, _) in itertools.combinations(rows, 2)
             if edit_distance(a.split("@")[0], b.split("@")[0]) == 1}
     assert got == want
+
+
+def test_one_edit_pairs_count_characters_not_bytes(spark):
+    """Accented letters and a character outside the basic plane count as one edit each."""
+    locals_ = ["eva", "éva", "évaa", "ëva", "e😀va", "😀", "😀😀", "a😀", "😀a", "ab", "ba"]
+    rows = [(i, f"{w}@d.test", None) for i, w in enumerate(locals_)]
+    lead = spark.createDataFrame(rows, SCHEMA)
+    got = {tuple(r) for r in near_duplicate_emails(lead).collect()}
+    want = {(min(a, b), max(a, b), "d.test")
+            for (_, a, _), (_, b, _) in itertools.combinations(rows, 2)
+            if edit_distance(a.split("@")[0], b.split("@")[0]) == 1}
+    assert got == want
+    assert ("eva@d.test", "éva@d.test", "d.test") in got
