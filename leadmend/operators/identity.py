@@ -9,13 +9,9 @@ that can be one edit apart ever meet.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 
 def normalised_email(column: Column) -> Column:
     """Outer spaces removed, then lower-cased."""
@@ -36,35 +32,44 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow ``node -> parent`` to the root of every tree, doubling the distance covered per step."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_above"))
+        parents = _checkpoint(parents.join(above, "parent", "left").select(
+            "node", F.coalesce("_above", "parent").alias("parent"),
+            (F.col("_above") < F.col("parent")).alias("_moved")))
+        moved = parents.where("_moved").limit(1).count()
+        parents = parents.drop("_moved")
+        if not moved:
+            return parents
+
+
+def connected_labels(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     ``nodes`` has ``node``; ``memberships`` has ``node, key``; two nodes are
-    connected when they share a key.  Each round takes, per key, the smallest
-    label among its members and gives every member the smallest of its keys'
-    labels (both grouped minimums, combined on the map side), then jumps each
-    label to its label's label.  Labels only decrease, and the loop stops when
-    a round changes none.  Each round's labels are checkpointed, so the lineage
-    stays short and a lost executor recomputes at most one round.
+    connected when they share a key.  Each round hooks every node to the
+    smallest node it shares a key with, follows the hooks to their roots and
+    merges every tree into its root.  At least half of the nodes that still have
+    neighbours vanish per round, so rounds grow with the logarithm of the graph,
+    and the loop ends when no key joins different nodes.  Each step is
+    checkpointed: a lost executor recomputes one step only.
     """
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    members = _checkpoint(memberships.select("node", "key").distinct())
-    for round_no in range(1, max_rounds + 1):
-        key_min = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = members.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        hooked = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
-        jumped = _checkpoint(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
-        changed = jumped.where(F.col("_changed")).limit(1).count()
-        labels = jumped.drop("_changed")
-        log.info("cluster round %d changed=%s", round_no, bool(changed))
-        if not changed:
+    graph = memberships.select("node", "key").distinct()
+    while True:
+        graph = _checkpoint(graph)
+        joined = graph.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")) \
+            .where(F.col("_low") < F.col("_high")).select("key", "_low")
+        parents = _checkpoint(graph.join(joined, "key").groupBy("node").agg(F.min("_low").alias("parent")))
+        if parents.isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        parents = _roots(parents)
+        root_of_label = parents.select(F.col("node").alias("label"), F.col("parent").alias("_root"))
+        labels = _checkpoint(labels.join(root_of_label, "label", "left").select(
+            "node", F.coalesce("_root", "label").alias("label")))
+        graph = graph.join(parents, "node").select(F.col("parent").alias("node"), "key").distinct()
 
 
 def email_identity_clusters(lead: DataFrame) -> DataFrame:

@@ -22,10 +22,14 @@ from leadmend.operators.latest import latest_per_key
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (optionally only names matching ``file_pattern``) as a stream."""
+    """Parquet files of ``folder`` as a stream.
+
+    ``file_pattern`` keeps only entries of ``folder`` with a matching name; an
+    entry may be one file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
     if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+        folder = f"{folder.rstrip('/')}/{{{file_pattern}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
