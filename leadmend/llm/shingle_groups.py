@@ -4,9 +4,9 @@ Texts with equal shingle sets form one class, and all later work is on classes.
 Classes that agree on a band of min-hashes may be similar.  In every band bucket
 each class is first compared with the bucket's leader, which links a large group
 of copies with one comparison per member.  Buckets that still hold unlinked
-classes go through the matrix: linked classes form groups, each group keeps the
-union of its members' shingles, and a class opens a group only when its overlap
-with that union could reach the similarity asked for.
+classes go through the matrix: classes near the same leader form groups, each
+group keeps the union of its members' shingles, and a class opens a group only
+when its overlap with that union could reach the similarity asked for.
 """
 
 from __future__ import annotations
@@ -103,17 +103,19 @@ def _open_groups(percent: int):
     def run(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(queries):
-            sets = list(members["hashes"])
-            union = np.unique(np.concatenate(sets))
-            smallest = min(map(len, sets))
-            for node, query in zip(queries["query"], queries["query_hashes"], strict=True):
-                inside = np.intersect1d(query, union, assume_unique=True)
-                if 100 * len(inside) < percent * max(len(query), smallest):
+            ids, labels, sets = members["class"].to_numpy(), members["label"].to_numpy(), list(members["hashes"])
+            sizes = np.array([len(x) for x in sets])
+            union, column = np.unique(np.concatenate(sets), return_inverse=True)
+            matrix = np.zeros((len(union), len(sets)), dtype=np.uint8)
+            matrix[column, np.repeat(np.arange(len(sets)), sizes)] = 1
+            for node, label, query in zip(queries["query"], queries["query_label"], queries["query_hashes"], strict=True):
+                at = np.minimum(np.searchsorted(union, query), len(union) - 1)
+                inside = at[union[at] == query]
+                if 100 * len(inside) < percent * max(len(query), sizes.min()):
                     continue
-                for member, other in zip(members["class"], sets, strict=True):
-                    common = len(np.intersect1d(inside, other, assume_unique=True))
-                    if _similar(common, len(query), len(other), percent):
-                        found.append((node, member))
+                common = matrix[inside].sum(axis=0, dtype=np.int64)
+                similar = 100 * common >= percent * (len(query) + sizes - common)
+                found += [(node, member) for member in ids[similar & (labels != label)]]  # the others are known to be linked
         return pd.DataFrame(found, columns=["node", "key"], dtype="int64")
 
     return run
@@ -143,16 +145,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("first_doc"), F.first("hashes").alias("bands")).checkpoint()
 
     bands = classes.select("class", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("class").alias("leader"), F.max("class").alias("_high")) \
-        .where(F.col("leader") < F.col("_high")).select("band", "leader")
+    buckets = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     shared = bands.join(buckets, "band").checkpoint()
+    # The leader is the class that agrees with the most others over all bands: in a group of copies, the one nearest to all.
+    central = shared.groupBy("class").agg(F.sum("members").alias("agreement"))
+    leaders = shared.select("band", "class").join(central, "class").groupBy("band").agg(
+        F.max(F.struct("agreement", "class"))["class"].alias("leader"))
 
     needed = shared.select("class").distinct()
     firsts = classes.join(needed, "class", "left_semi").select(F.col("first_doc").alias("doc_id"))
     sets = docs.join(firsts, "doc_id", "left_semi").mapInArrow(_describe(width, with_sets=True), _DESCRIBED) \
         .select("class", "hashes").dropDuplicates(["class"]).checkpoint()
 
-    pairs = shared.where(F.col("class") != F.col("leader")).select("class", "leader").distinct()
+    pairs = shared.select("band", "class").join(leaders, "band").where(F.col("class") != F.col("leader")) \
+        .select("class", "leader").distinct()
     led = sets.select(F.col("class").alias("leader"), F.col("hashes").alias("other"))
     links = pairs.join(sets, "class").join(led, "leader").select("class", "leader", "hashes", "other") \
         .mapInArrow(_compare_with_leader(percent), "node bigint, key bigint").checkpoint()
@@ -162,21 +168,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     mixed = open_buckets.groupBy("band").agg(F.min("label").alias("_low"), F.max("label").alias("_high")) \
         .where(F.col("_low") < F.col("_high")).select("band")
     rest = open_buckets.join(mixed, "band", "left_semi")
-    sizes = rest.select("class", "label").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    rest = rest.join(sizes, "label").select(
-        "class", "band", "label", F.pmod(F.xxhash64("class"), F.ceil(F.col("_n") / GROUP_SIZE)).alias("part")).checkpoint()
-    groups = rest.select("band", F.col("label").alias("group_label"), "part").distinct()
-    opened = rest.select("class", "band", "label").join(groups, "band") \
-        .where(F.col("label") > F.col("group_label")).select("class", "group_label", "part").distinct()
-    loads = opened.groupBy("group_label", "part").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("blocks"))
-    queries = opened.join(loads, ["group_label", "part"]).join(sets, "class").select(
-        "group_label", "part", F.pmod(F.xxhash64("class", F.lit(1)), F.col("blocks")).alias("block"),
-        F.col("class").alias("query"), F.col("hashes").alias("query_hashes"))
-    members = rest.select("class", F.col("label").alias("group_label"), "part").distinct() \
-        .join(loads, ["group_label", "part"]).join(sets, "class").select(
-            "group_label", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
-            "class", "hashes")
-    key = ["group_label", "part", "block"]
+    rest = rest.select("class", "band", "label").checkpoint()
+    # Classes with the same most central leader are alike; they share a group, in parts of bounded size.
+    homes = rest.join(leaders, "band").join(central.withColumnRenamed("class", "leader"), "leader") \
+        .groupBy("class", "label").agg(F.max(F.struct("agreement", "leader"))["leader"].alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
+    homes = homes.join(sizes, "home").select(
+        "class", "label", F.struct("home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).alias("group")).checkpoint()
+    placed = rest.select("band", "class").join(homes, "class")
+    groups = placed.groupBy("band", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    queries = placed.select("band", "class", "label", F.col("group").alias("own"))
+    # Of two groups the lower one asks the higher one, so that each pair of classes is compared once.
+    opened = queries.join(groups, "band").where(
+        (F.col("own") <= F.col("group")) & ((F.col("low") != F.col("label")) | (F.col("high") != F.col("label")))) \
+        .select("class", "label", "group").distinct().checkpoint()
+    loads = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("blocks"))
+    queries = opened.join(loads, "group").join(sets, "class").select(
+        "group", F.pmod(F.xxhash64("class", F.lit(1)), F.col("blocks")).alias("block"),
+        F.col("class").alias("query"), F.col("label").alias("query_label"), F.col("hashes").alias("query_hashes"))
+    members = homes.join(loads, "group").join(sets, "class").select(
+        "group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "class", "label", "hashes")
+    key = ["group", "block"]
     more = members.groupBy(*key).cogroup(queries.groupBy(*key)).applyInPandas(
         _open_groups(percent), "node bigint, key bigint").checkpoint()
     if not more.isEmpty():
