@@ -96,7 +96,7 @@ def classify_lookup(http_status: Column, body: Column) -> Column:
     id_type = _variant_type(parsed, id_path)
     id_text = F.try_variant_get(parsed, id_path, "string")
     usable_id = F.when(id_type.isin(*_INTEGER_TYPES), F.try_variant_get(parsed, id_path, "bigint")) \
-        .when((id_type == "STRING") & id_text.rlike("^[0-9]+$"), id_text.try_cast("bigint"))
+        .when((id_type == "STRING") & id_text.rlike(r"^[0-9]+\z"), id_text.try_cast("bigint"))
     is_object = contact_type.startswith("OBJECT")
     status = (F.when(_transport_failed(http_status, parsed), F.lit(REQUEST_ERROR))
               .when(response_status.eqNullSafe(F.lit("Error")), F.lit(ERROR))

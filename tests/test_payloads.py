@@ -27,6 +27,7 @@ LOOKUP_CASES = [
     (200, '{"fcResponse":{"responseData":{"cmContact":{}}}}', "Error", None),
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":"x"}}}}', "Error", None),
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":"n/a"}}}}', "Error", None),
+    (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":"7\\n"}}}}', "Error", None),
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":4.5}}}}', "Error", None),
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":"99999999999999999999"}}}}', "Error", None),
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":-7}}}}', "Success", -7),
