@@ -173,15 +173,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     homes = rest.join(leaders, "band").join(central.withColumnRenamed("class", "leader"), "leader") \
         .groupBy("class", "label").agg(F.max(F.struct("agreement", "leader"))["leader"].alias("home"))
     sizes = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
-    homes = homes.join(sizes, "home").select(
-        "class", "label", F.struct("home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).alias("group")).checkpoint()
-    placed = rest.select("band", "class").join(homes, "class")
-    groups = placed.groupBy("band", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    queries = placed.select("band", "class", "label", F.col("group").alias("own"))
-    # Of two groups the lower one asks the higher one, so that each pair of classes is compared once.
-    opened = queries.join(groups, "band").where(
-        (F.col("own") <= F.col("group")) & ((F.col("low") != F.col("label")) | (F.col("high") != F.col("label")))) \
-        .select("class", "label", "group").distinct().checkpoint()
+    ranks = homes.groupBy("label").agg(F.count(F.lit(1)).alias("_size")).select("label", F.struct("_size", "label").alias("rank"))
+    homes = homes.join(sizes, "home").join(ranks, "label").select(
+        "class", "label", "rank", F.struct("home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).alias("group")).checkpoint()
+    placed = rest.select("band", "class").join(homes.select("class", "label", "rank", "group.home"), "class")
+    # Of two components the smaller one asks, so the many members of a large one are only asked.
+    asked = placed.groupBy("band", "home").agg(F.max("rank").alias("highest"))
+    opened = placed.select("band", "class", "label", "rank").join(asked, "band").where(F.col("rank") < F.col("highest")) \
+        .select("class", "label", "rank", "home").distinct()
+    parts = homes.groupBy("group").agg(F.max("rank").alias("highest")).select("group", "group.home", "highest")
+    opened = opened.join(parts, "home").where(F.col("rank") < F.col("highest")).select("class", "label", "group").checkpoint()
     loads = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("blocks"))
     queries = opened.join(loads, "group").join(sets, "class").select(
         "group", F.pmod(F.xxhash64("class", F.lit(1)), F.col("blocks")).alias("block"),
