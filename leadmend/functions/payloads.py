@@ -69,6 +69,17 @@ def request_params(xml_param: str, xml: Column, fixed: dict[str, str]) -> Column
     return F.create_map(*pairs)
 
 
+def _parse_whole(body: Column) -> Column:
+    """The body as VARIANT; NULL unless all of it is one JSON value.
+
+    ``try_parse_json`` ignores what follows the first value, so the body is read as
+    the first of two array elements, and the array must end with the second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _transport_failed(http_status: Column, parsed: Column) -> Column:
     return (http_status.isNull() | http_status.between(400, 599) | parsed.isNull())
 
@@ -87,7 +98,7 @@ def classify_lookup(http_status: Column, body: Column) -> Column:
     a string of decimal digits within BIGINT -> 'Success' with that id; anything
     else -> 'Error'.  The id is NULL unless the status is 'Success'.
     """
-    parsed = F.try_parse_json(body)
+    parsed = _parse_whole(body)
     response_status = F.try_variant_get(parsed, "$.fcResponse.responseStatus", "string")
     data_type = _variant_type(parsed, "$.fcResponse.responseData")
     data_text = F.try_variant_get(parsed, "$.fcResponse.responseData", "string")
@@ -115,7 +126,7 @@ def classify_update(http_status: Column, body: Column) -> Column:
     responseStatus 'Error' -> 'Error'; cmContact a JSON object -> its ``status``
     as text (NULL when absent); anything else -> 'Error'.
     """
-    parsed = F.try_parse_json(body)
+    parsed = _parse_whole(body)
     response_status = F.try_variant_get(parsed, "$.fcResponse.responseStatus", "string")
     contact_type = _variant_type(parsed, "$.fcResponse.responseData.cmContact")
     contact_status = F.try_variant_get(parsed, "$.fcResponse.responseData.cmContact.status", "string")

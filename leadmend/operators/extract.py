@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.functions.text import strip
 from leadmend.schemas import EXTRACT_COLUMNS
 
 
@@ -32,7 +33,8 @@ def fill_missing_owner(df: DataFrame, column: str = "fc_contact_owner_id", value
 
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns to the given SQL types; text such as '12.0' goes through a decimal.
+    """Cast columns to the given SQL types; text such as '12.7' goes through a decimal
+    and loses its fraction.
 
     Values that do not convert become NULL instead of failing the job.
     """
@@ -42,7 +44,7 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if dtype in ("bigint", "long", "int", "integer"):
             as_text = column.cast("string")
             converted = F.coalesce(as_text.try_cast(dtype),
-                                   as_text.try_cast("decimal(38,0)").try_cast(dtype))
+                                   as_text.try_cast("decimal(38,18)").try_cast(dtype))
             out = out.withColumn(name, converted)
         else:
             out = out.withColumn(name, column.try_cast(dtype))
@@ -107,5 +109,5 @@ def order_by_lead_id(df: DataFrame, first: list[str] | None = None) -> DataFrame
 
 
 def not_blank(column: Column) -> Column:
-    """True when the text is not NULL and not empty after trimming outer spaces."""
-    return column.isNotNull() & (F.trim(column) != F.lit(""))
+    """True when the text is not NULL and not empty without outer white space."""
+    return column.isNotNull() & (strip(column) != F.lit(""))

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.functions.text import strip
+
 
 def normalised_email(column: Column) -> Column:
-    """Outer spaces removed, then lower-cased."""
-    return F.lower(F.trim(column))
+    """Outer white space removed, then lower-cased."""
+    return F.lower(strip(column))
 
 
 def identity_keys(lead: DataFrame) -> DataFrame:

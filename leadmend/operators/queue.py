@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadmend.functions.payloads import ERROR, PENDING, REQUEST_ERROR, classify_update
 from leadmend.operators.latest import latest_per_key
 from leadmend.schemas import QUEUE_COLUMNS
+from leadmend.session import checkpoint_root
 
 ORDER = ["load_id", "lead_id"]
 
@@ -67,12 +68,14 @@ def global_rank(df: DataFrame, order: list[str], partitions: int | None = None,
     A window without a partition key would pull every row into one task.
     Instead rows are range-partitioned by ``order``, each range is numbered
     locally, and each range's offset comes from its row count; the offset table
-    has one row per range, a bound fixed by ``partitions``.
+    has one row per range, a bound fixed by ``partitions``.  The ranges come from a
+    sample, so they are saved once: counts and numbers must see the same ones.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *[F.col(c) for c in order]) \
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

@@ -7,11 +7,12 @@ separate one-value job instead of joining every row to a constant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmend.functions.payloads import MULTIPLE, NO_DATA, SUCCESS, classify_lookup
 from leadmend.operators.extract import not_blank, requested_keys
+from leadmend.operators.identity import normalised_email
 from leadmend.operators.latest import latest_per_key
 from leadmend.schemas import CLEAN, DUPLICATE, OWNERLESS
 
@@ -76,17 +77,22 @@ def assessment_fanout_leads(assessment: DataFrame) -> DataFrame:
 
 
 def case_variant_emails(lead: DataFrame) -> DataFrame:
-    """E-mails equal after trimming outer spaces and lower-casing, spelled in 2+ ways."""
+    """E-mails equal without outer white space and in lower case, spelled in 2+ ways."""
     keyed = lead.where(F.col("email").isNotNull()).select(
-        F.lower(F.trim(F.col("email"))).alias("email_key"), "email")
+        normalised_email(F.col("email")).alias("email_key"), "email")
     return (keyed.where(F.col("email_key") != F.lit(""))
             .groupBy("email_key")
             .agg(F.count_distinct("email").alias("variants"), F.count(F.lit(1)).alias("leads"))
             .where(F.col("variants") >= 2))
 
 
+def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
+
+
 def daily_lead_intake(lead: DataFrame) -> DataFrame:
-    return (lead.groupBy(F.to_date("created_at").alias("day"))
+    return (lead.groupBy(utc_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("leads"),
                  F.count(F.when(not_blank(F.col("email")), F.lit(1))).alias("with_email"),
                  F.count(F.col("reference_id")).alias("linked")))
@@ -319,7 +325,7 @@ def approx_response_delay_quantiles(lookup_log: DataFrame, accuracy: int = 10000
         F.first("requested_at").alias("requested_at"), F.first("logged_at").alias("logged_at"))
     delay = ((F.unix_micros("logged_at") - F.unix_micros("requested_at")) / F.lit(1000.0)).alias("delay_ms")
     q = F.percentile_approx(F.col("delay_ms"), [0.5, 0.95, 0.99], accuracy)
-    return (per_request.select(F.to_date("requested_at").alias("day"), delay)
+    return (per_request.select(utc_date("requested_at").alias("day"), delay)
             .groupBy("day").agg(q.alias("_q"))
             .select("day", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
                     F.col("_q")[2].alias("p99_ms")))

@@ -33,6 +33,10 @@ LOOKUP_CASES = [
     (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":-7}}}}', "Success", -7),
     (200, "", "Request Error", None),
     (200, "null", "Error", None),
+    (200, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":42}}}} and more', "Request Error", None),
+    (200, "{},{}", "Request Error", None),
+    (200, "{},0", "Request Error", None),
+    (200, "502 Bad Gateway", "Request Error", None),
     (399, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":5}}}}', "Success", 5),
     (429, '{"fcResponse":{"responseData":{"cmContact":{"referenceId":5}}}}', "Request Error", None),
 ]
