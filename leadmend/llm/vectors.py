@@ -1,7 +1,8 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
 Every vector is described by its nearest reference vectors (pivots) in order.
-Inverted lists hold, per pivot, the vectors that name it; vectors that share a
+Pivots lie apart, so the members of a group of near copies name the same ones,
+however large the group is.  Inverted lists hold, per pivot, the vectors that name it; vectors that share a
 pivot meet there and are verified by their cosine.  Equal vectors are indexed
 once with their number, and long lists are compared in bounded blocks that
 return counts and one root per vector instead of pairs.
@@ -20,6 +21,8 @@ from leadmend.operators.identity import connected_labels
 
 #: Pivots per square root of the number of vectors, their bounds, and how many describe a vector.
 PIVOTS_PER_ROOT, FEWEST_PIVOTS, MOST_PIVOTS, NEAREST = 4, 16, 4096, 10
+#: Pivots have a cosine below this to each other.
+APART = 0.8
 #: Expected vectors per block of an inverted list.
 BLOCK = 1024
 
@@ -30,6 +33,32 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _lying_apart(sample: np.ndarray) -> np.ndarray:
+    """The vectors of ``sample``, in order, that are not close to one kept before."""
+    kept = np.empty_like(sample)
+    n = 0
+    for vector in sample:
+        if not (kept[:n] @ vector >= APART).any():
+            kept[n] = vector
+            n += 1
+    return kept[:n]
+
+
+def _nearest_pivots(x: np.ndarray, pivots: np.ndarray, least: float) -> np.ndarray:
+    """The ``NEAREST`` pivots of each vector; only the first, repeated, where all its links have the same first pivot.
+
+    A link lies within the angle of cosine ``least``.  It can have another first
+    pivot only if the plane halfway between the two pivots is as near as that.
+    """
+    cosines = x @ pivots.T
+    near = np.argsort(-cosines, axis=1, kind="stable")[:, :NEAREST]
+    first = near[:, :1]
+    between = np.sqrt(np.maximum(2 - 2 * pivots[first[:, 0]] @ pivots.T, 0))
+    far = np.take_along_axis(cosines, first, axis=1) - cosines > (1 - max(least, 0.0) ** 2) ** 0.5 * between + 1e-9
+    np.put_along_axis(far, first, True, axis=1)
+    return np.where(far.all(axis=1, keepdims=True), first, near)
+
+
 def _links_in_block(least: float):
     """Links between the two sides of one block pair of an inverted list, as (class, links, root)."""
 
@@ -45,11 +74,14 @@ def _links_in_block(least: float):
         if i == j:
             a, b = a[a < b], b[a < b]
         # Two vectors may share several pivots; only the list of the first shared one reports the link.
-        mine = np.zeros(len(a), dtype=bool)
-        for at in range(0, len(a), 50_000):
-            p, q = nearest[a[at:at + 50_000]], nearest[b[at:at + 50_000]]
+        single = (nearest == nearest[:, :1]).all(axis=1)
+        mine = single[a] | single[b]
+        several = np.flatnonzero(~mine)
+        for at in range(0, len(several), 50_000):
+            pairs = several[at:at + 50_000]
+            p, q = nearest[a[pairs]], nearest[b[pairs]]
             shared = (p[:, :, None] == q[:, None, :]).any(axis=2)
-            mine[at:at + 50_000] = np.where(shared, p, np.iinfo(p.dtype).max).min(axis=1) == pivot
+            mine[pairs] = np.where(shared, p, np.iinfo(p.dtype).max).min(axis=1) == pivot
         a, b = a[mine], b[mine]
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         root = np.arange(len(ids))
@@ -87,22 +119,23 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         wanted = int(min(max(PIVOTS_PER_ROOT * n ** 0.5, FEWEST_PIVOTS), MOST_PIVOTS))
         same = classes.where(F.col("dims") == dims)
         sample = same.orderBy(F.xxhash64("class"), "class").limit(wanted).select("vector").toPandas()
-        pivots = vectors.sparkSession.sparkContext.broadcast(_unit(sample["vector"]))
+        pivots = vectors.sparkSession.sparkContext.broadcast(_lying_apart(_unit(sample["vector"])))
 
         def describe(batches: Iterator[pd.DataFrame], pivots=pivots) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for at in range(0, len(batch), 1000):
                     part = batch.iloc[at:at + 1000]
-                    near = np.argsort(-(_unit(part["vector"]) @ pivots.value.T), axis=1, kind="stable")[:, :NEAREST]
+                    near = _nearest_pivots(_unit(part["vector"]), pivots.value, least)
                     yield part.assign(pivots=list(near.astype(np.int64)))
 
         described = same.select("class", "vector", "copies").mapInPandas(
             describe, "class bigint, vector array<double>, copies bigint, pivots array<bigint>").checkpoint()
-        lists = described.select("class", F.explode("pivots").alias("pivot"))
+        named = F.explode(F.array_distinct("pivots"))
+        lists = described.select("class", named.alias("pivot"))
         loads = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
         part = F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts"))
         other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-        placed = described.withColumn("pivot", F.explode("pivots")).join(F.broadcast(loads), "pivot") \
+        placed = described.withColumn("pivot", named).join(F.broadcast(loads), "pivot") \
             .withColumn("part", part).withColumn("other", other)
         found = placed.withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")) \
             .groupBy("pivot", "i", "j").applyInPandas(_links_in_block(least), "class bigint, links bigint, root bigint").checkpoint()

@@ -62,3 +62,15 @@ def test_vector_groups_match_brute_force(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(df).collect()}
     assert found == {i: (degree[i], root[i], root[i] == i) for i in range(len(vectors))}
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.normal(size=64)
+    x = np.vstack([centre + rng.normal(size=(2500, 64)) * 0.2, rng.normal(size=(500, 64))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(rows).agg({"n_links": "sum"}).first()[0]
+    links = (x @ x.T >= 0.9).sum() - len(x)
+    print(f"{found} of {links} links")
+    assert 0.9 * links <= found <= links
