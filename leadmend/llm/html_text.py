@@ -25,11 +25,25 @@ SECTIONS = frozenset("html body main article section div td".split())
 BLOCKS = SECTIONS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th thead tbody tfoot caption blockquote pre figure figcaption hr "
     "address details summary fieldset".split())
-#: Words in class, id or role that mark page furniture.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Whole names in class, id or role that mark page furniture; a longer name such as has-sidebar or related-work says nothing.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
-    r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:site|page|main|top|global|primary|secondary)?[_-]?(?:ads?|advert\w*|banner|breadcrumbs?|footer|menu|nav|navbar|navigation|sidebar)"
+    r"|(?:ad|advert|sidebar|footer|nav|menu)[_-](?:box|banner|slot|unit|container|wrapper|bar|links?|menu|list|items?|widgets?)"
+    r"|(?:site|page|global)[_-]header|header|comments?(?:[_-](?:list|section|area|form))?|complementary|contentinfo|disqus(?:_thread)?"
+    r"|(?:cookies?|consent)(?:[_-](?:notice|banner|bar|consent|popup))?|newsletter(?:[_-](?:signup|form|box))?|notice|popup|promo\w*"
+    r"|related(?:[_-](?:posts?|articles?|links?|stories|content))?|(?:social[_-])?(?:share|sharing)(?:[_-](?:buttons?|links?|bar))?"
+    r"|social(?:[_-](?:links?|icons?|media|buttons?))?|sponsor\w*|subscribe|widget", re.IGNORECASE)
+#: Elements that a start tag ends when they are open, as HTML lets their end tags be left out.
+_ROWS = frozenset("tr td th".split())
+ENDED_BY = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "td": frozenset(["td", "th"]),
+            "th": frozenset(["td", "th"]), "tr": _ROWS | {"caption"}, "body": frozenset(["head"]),
+            **dict.fromkeys(["thead", "tbody", "tfoot"], _ROWS | {"thead", "tbody", "tfoot", "caption"})}
+#: Elements that stay inside an open paragraph.
+INLINE_SKIPPED = frozenset("script style noscript template iframe object svg canvas button select textarea input".split())
+STRUCTURE = BLOCKS | SKIPPED
+LIST_WALLS = STRUCTURE - {"div", "address", "p"}
+TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption".split())
 SIGMA = 1.5
 
 
@@ -41,47 +55,81 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self._text: list[str] = []
         self._tags, self._sections = 1, 0
-        self._open: list[tuple[str, int]] = []  # open sections and their numbers
-        self._skipping: list[str] = []  # the skipped element and elements of its name inside it
+        self._open: list[tuple[str, int]] = []  # open elements, and the numbers of sections (0 for others)
+        self._skipped: int | None = None  # position in _open of the element that is skipped
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, self._tags, tuple(n for _, n in self._open)))
+            self.blocks.append((text, self._tags, tuple(n for _, n in self._open if n)))
         self._text, self._tags = [], 1
 
+    def _close(self, at: int) -> None:
+        """End the open elements from position ``at`` on."""
+        if self._skipped is None or at < self._skipped:
+            self.end_block()
+        del self._open[at:]
+        if self._skipped is not None and at <= self._skipped:
+            self._skipped = None
+
+    def _close_implied(self, tag: str) -> None:
+        """End the elements that HTML closes without an end tag before a ``tag`` begins."""
+        if tag in BLOCKS or tag in SKIPPED - INLINE_SKIPPED:
+            for at in range(len(self._open) - 1, -1, -1):
+                if self._open[at][0] == "p":
+                    self._close(at)
+                if at >= len(self._open) or self._open[at][0] in STRUCTURE:
+                    break
+        ended, outermost = ENDED_BY.get(tag, frozenset()), None
+        stops = frozenset(["table"]) if tag in TABLE_PARTS else LIST_WALLS
+        for at in range(len(self._open) - 1, -1, -1) if ended else ():
+            if self._open[at][0] in ended:
+                outermost = at
+                if tag not in TABLE_PARTS:
+                    break
+            elif self._open[at][0] in stops:
+                break
+        if outermost is not None:
+            self._close(outermost)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipping:
-            if tag == self._skipping[0]:
-                self._skipping.append(tag)
+        self._close_implied(tag)
+        if self._skipped is not None:
+            if tag not in VOID:
+                self._open.append((tag, 0))
             return
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        names = [n for name, value in attrs if name in ("class", "role") or name == "id" and tag not in HEADINGS
+                 for n in (value or "").split()]
         hidden = any(name == "hidden" for name, _ in attrs)
-        furniture = tag not in ("html", "body", "main", "article") and (hidden or bool(marks and FURNITURE.search(marks)))
+        furniture = tag not in ("html", "body", "main", "article") and (hidden or any(map(FURNITURE.fullmatch, names)))
         if tag in BLOCKS or tag in SKIPPED:
             self.end_block()
         if tag in VOID:
             self._text.append(" " if tag == "br" else "")
         elif tag in SKIPPED or furniture:
-            self._skipping = [tag]
+            self._skipped = len(self._open)
+            self._open.append((tag, 0))
         elif tag in SECTIONS:
             self._sections += 1
             self._open.append((tag, self._sections))
+        elif tag in BLOCKS:
+            self._open.append((tag, 0))
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipping:
-            if tag == self._skipping[0]:
-                self._skipping.pop()
-            return
-        if tag in BLOCKS:
+        if tag in BLOCKS and self._skipped is None:
             self.end_block()
-        if tag in SECTIONS and any(name == tag for name, _ in self._open):
-            while self._open.pop()[0] != tag:
-                pass
+        # An end tag inside a table or a cell does not reach the elements around it.
+        walls = {"table", "template", "object"} | (set() if tag in TABLE_PARTS else {"td", "th", "caption"})
+        for at in range(len(self._open) - 1, -1, -1):
+            if self._open[at][0] == tag:
+                self._close(at)
+                break
+            if self._open[at][0] in walls:
+                break
 
     def handle_data(self, data: str) -> None:
-        if not self._skipping:
+        if self._skipped is None:
             self._text.append(data)
 
 
