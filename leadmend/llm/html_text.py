@@ -2,8 +2,10 @@
 
 The parser splits a page into blocks and counts the tags of each.  The ratio of
 text to tags, smoothed over neighbouring blocks with a Gaussian, separates
-content from the rest by a threshold; the article is the innermost section that
-holds all content blocks, with every block in it, so short paragraphs stay.
+content from the rest by a threshold.  The article is the article or main element
+around all content blocks, with every block in it, so short paragraphs stay.  On a
+page without one it is the innermost section that holds them, together with the
+sections beside it, and beside those around it, where they hold running text.
 """
 
 from __future__ import annotations
@@ -45,24 +47,28 @@ STRUCTURE = BLOCKS | SKIPPED
 LIST_WALLS = STRUCTURE - {"div", "address", "p"}
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption".split())
 SIGMA = 1.5
+#: Words outside links from which a section counts as running text, if they are most of its words.
+RUNNING_WORDS = 12
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags, path of enclosing sections) per block of a page."""
+    """Collects (text, tags, path of enclosing sections, words in links) per block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], int]] = []
+        self.articles: dict[str, set[int]] = {"article": set(), "main": set()}  # numbers of these sections
         self._text: list[str] = []
         self._tags, self._sections = 1, 0
+        self._in_link, self._linked = False, 0
         self._open: list[tuple[str, int]] = []  # open elements, and the numbers of sections (0 for others)
         self._skipped: int | None = None  # position in _open of the element that is skipped
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, self._tags, tuple(n for _, n in self._open if n)))
-        self._text, self._tags = [], 1
+            self.blocks.append((text, self._tags, tuple(n for _, n in self._open if n), self._linked))
+        self._text, self._tags, self._linked = [], 1, 0
 
     def _close(self, at: int) -> None:
         """End the open elements from position ``at`` on."""
@@ -112,13 +118,19 @@ class _Blocks(HTMLParser):
         elif tag in SECTIONS:
             self._sections += 1
             self._open.append((tag, self._sections))
+            if tag in self.articles:
+                self.articles[tag].add(self._sections)
         elif tag in BLOCKS:
             self._open.append((tag, 0))
+        elif tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs)
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and self._skipped is None:
             self.end_block()
+        if tag == "a" and self._skipped is None:
+            self._in_link = False
         # An end tag inside a table or a cell does not reach the elements around it.
         walls = {"table", "template", "object"} | (set() if tag in TABLE_PARTS else {"td", "th", "caption"})
         for at in range(len(self._open) - 1, -1, -1):
@@ -131,6 +143,21 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._skipped is None:
             self._text.append(data)
+            self._linked += len(data.split()) if self._in_link else 0
+
+
+def _with_running_text(blocks: list[tuple[str, int, tuple[int, ...], int]], chosen: tuple[int, ...]) -> list[int]:
+    """Positions of the blocks in the ``chosen`` section and in the running text beside it and its ancestors."""
+    kept = {i for i, (_, _, path, _) in enumerate(blocks) if path[:len(chosen)] == chosen}
+    for depth in range(len(chosen) - 1, -1, -1):
+        beside: dict[tuple[int, ...], list[int]] = {}  # blocks per section beside; those in no section of their own together
+        for i, (_, _, path, _) in enumerate(blocks):
+            if path[:depth] == chosen[:depth] and path[:depth + 1] != chosen[:depth + 1]:
+                beside.setdefault(path[depth:depth + 1], []).append(i)
+        words = {key: (sum(len(blocks[i][0].split()) for i in part), sum(blocks[i][3] for i in part)) for key, part in beside.items()}
+        if any(n - linked >= RUNNING_WORDS and n > 2 * linked for n, linked in words.values()):
+            kept.update(i for key, part in beside.items() if words[key][0] > 2 * words[key][1] for i in part)
+    return sorted(kept)
 
 
 def main_text(html: str | None) -> str:
@@ -144,7 +171,7 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _ in blocks])
+    ratio = np.array([len(text) / tags for text, tags, *_ in blocks])
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach / SIGMA) ** 2 / 2)
     smooth = np.convolve(ratio, kernel, "full")[4:-4] / np.convolve(np.ones(len(ratio)), kernel, "full")[4:-4]
@@ -153,12 +180,16 @@ def main_text(html: str | None) -> str:
     for _ in range(10):
         upper, lower = smooth[smooth >= cut], smooth[smooth < cut]
         cut = (upper.mean() + lower.mean()) / 2 if len(lower) and len(upper) else cut
-    paths = [path for (_, _, path), value in zip(blocks, smooth, strict=True) if value >= cut] or [blocks[0][2]]
+    paths = [path for (_, _, path, _), value in zip(blocks, smooth, strict=True) if value >= cut] or [blocks[0][2]]
     depth = 0
     while all(len(p) > depth and p[depth] == paths[0][depth:depth + 1][0] for p in paths if paths[0][depth:]) and paths[0][depth:]:
         depth += 1
     shared = paths[0][:depth]
-    return "\n".join(text for text, _, path in blocks if path[:depth] == shared)
+    for numbers in parser.articles.values():
+        around = [at for at, number in enumerate(shared) if number in numbers]
+        if around:
+            return "\n".join(text for text, _, path, _ in blocks if path[:around[0] + 1] == shared[:around[0] + 1])
+    return "\n".join(blocks[i][0] for i in _with_running_text(blocks, shared))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
