@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmend.llm.chat_format import format_conversations, read_back
 from leadmend.llm.credentials import BASE_KINDS, scan_credentials
 from leadmend.llm.html_text import extract_main_text
 from leadmend.llm.language import held_out, identify_languages
 from leadmend.llm.licenses import scan_licenses
+from leadmend.llm.manifest import folded_root, leaf_digest, merkle_manifest, proof_digest
 from leadmend.llm.mixing import mix_sources
 from leadmend.llm.packing import pack_documents
 from leadmend.llm.quality import judge_quality
+from leadmend.llm.ranked_search import ranked_documents
 from leadmend.llm.shingle_groups import near_duplicate_groups
 from leadmend.llm.token_counts import section_tokens
 from leadmend.llm.vectors import near_duplicate_vectors
@@ -89,3 +92,25 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicate_groups(_table(spark, tables, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to find leaked test passages."""
+    return ranked_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of all turns and of the text under the loss mask."""
+    learned = F.array_join("learned_texts", "")
+    turn_texts = F.transform(F.arrays_zip("roles", "texts"), lambda t: F.concat(t["roles"], F.lit("\n"), t["texts"], F.lit("\n")))
+    return read_back(format_conversations(turns, tokenizer_file()), tokenizer_file()).select(
+        "conv_id", F.size("roles").cast("bigint").alias("n_turns"), F.sha2(F.array_join(turn_texts, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def manifest_check(docs: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """Publish a manifest of ``docs``, then check a copy of each row in which ``received`` replaces some columns."""
+    manifest = merkle_manifest(docs, leaf_digest(received))
+    checked = manifest.withColumn("folded_root", folded_root(F.col("observed"), F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
