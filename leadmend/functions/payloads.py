@@ -7,6 +7,8 @@ bodies are parsed with ``try_parse_json`` into VARIANT values and inspected with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,15 +71,25 @@ def request_params(xml_param: str, xml: Column, fixed: dict[str, str]) -> Column
     return F.create_map(*pairs)
 
 
-def _parse_whole(body: Column) -> Column:
-    """The body as VARIANT; NULL unless all of it is one JSON value.
+def _whole_value(pair: Column) -> Column:
+    """The first of two array elements; NULL unless the array ends with the second, a 0."""
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _with_parsed(body: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)`` for the body as VARIANT; NULL unless all of it is one JSON value.
 
     ``try_parse_json`` ignores what follows the first value, so the body is read as
-    the first of two array elements, and the array must end with the second.
+    the first of two array elements.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    return _once(pair, lambda p: _once(_whole_value(p), use))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _transport_failed(http_status: Column, parsed: Column) -> Column:
@@ -98,7 +110,10 @@ def classify_lookup(http_status: Column, body: Column) -> Column:
     a string of decimal digits within BIGINT -> 'Success' with that id; anything
     else -> 'Error'.  The id is NULL unless the status is 'Success'.
     """
-    parsed = _parse_whole(body)
+    return _with_parsed(body, lambda parsed: _lookup_outcome(http_status, parsed))
+
+
+def _lookup_outcome(http_status: Column, parsed: Column) -> Column:
     response_status = F.try_variant_get(parsed, "$.fcResponse.responseStatus", "string")
     data_type = _variant_type(parsed, "$.fcResponse.responseData")
     data_text = F.try_variant_get(parsed, "$.fcResponse.responseData", "string")
@@ -108,15 +123,17 @@ def classify_lookup(http_status: Column, body: Column) -> Column:
     id_text = F.try_variant_get(parsed, id_path, "string")
     usable_id = F.when(id_type.isin(*_INTEGER_TYPES), F.try_variant_get(parsed, id_path, "bigint")) \
         .when((id_type == "STRING") & id_text.rlike(r"^[0-9]+\z"), id_text.try_cast("bigint"))
-    is_object = contact_type.startswith("OBJECT")
-    status = (F.when(_transport_failed(http_status, parsed), F.lit(REQUEST_ERROR))
-              .when(response_status.eqNullSafe(F.lit("Error")), F.lit(ERROR))
-              .when((data_type == "STRING") & (data_text == F.lit(NO_DATA_REPLY)), F.lit(NO_DATA))
-              .when(contact_type.startswith("ARRAY"), F.lit(MULTIPLE))
-              .when(is_object & usable_id.isNotNull(), F.lit(SUCCESS))
-              .otherwise(F.lit(ERROR)))
-    reference_id = F.when(status == F.lit(SUCCESS), usable_id)
-    return F.struct(reference_id.alias("reference_id"), status.alias("status"))
+
+    def outcome(status: str, reference_id: Column | None = None) -> Column:
+        found = F.lit(None) if reference_id is None else reference_id
+        return F.struct(found.cast("bigint").alias("reference_id"), F.lit(status).alias("status"))
+
+    return (F.when(_transport_failed(http_status, parsed), outcome(REQUEST_ERROR))
+            .when(response_status.eqNullSafe(F.lit("Error")), outcome(ERROR))
+            .when((data_type == "STRING") & (data_text == F.lit(NO_DATA_REPLY)), outcome(NO_DATA))
+            .when(contact_type.startswith("ARRAY"), outcome(MULTIPLE))
+            .when(contact_type.startswith("OBJECT") & usable_id.isNotNull(), outcome(SUCCESS, usable_id))
+            .otherwise(outcome(ERROR)))
 
 
 def classify_update(http_status: Column, body: Column) -> Column:
@@ -126,7 +143,10 @@ def classify_update(http_status: Column, body: Column) -> Column:
     responseStatus 'Error' -> 'Error'; cmContact a JSON object -> its ``status``
     as text (NULL when absent); anything else -> 'Error'.
     """
-    parsed = _parse_whole(body)
+    return _with_parsed(body, lambda parsed: _update_status(http_status, parsed))
+
+
+def _update_status(http_status: Column, parsed: Column) -> Column:
     response_status = F.try_variant_get(parsed, "$.fcResponse.responseStatus", "string")
     contact_type = _variant_type(parsed, "$.fcResponse.responseData.cmContact")
     contact_status = F.try_variant_get(parsed, "$.fcResponse.responseData.cmContact.status", "string")

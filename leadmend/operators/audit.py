@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,9 +11,9 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def nonnull_counts(df: DataFrame) -> DataFrame:
-    """One row: the number of non-NULL values of every column (an empty string counts)."""
-    return df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns])
+def fill_counts(splits: list[str], columns: list[str], label: str = "split") -> list[Column]:
+    """One count per split and column of its non-NULL values, named ``<split>.<column>``."""
+    return [F.count(F.when(F.col(label) == F.lit(s), F.col(c))).alias(f"{s}.{c}") for s in splits for c in columns]
 
 
 def split_fill_counts(labelled: DataFrame, splits: list[str], columns: list[str],
@@ -23,12 +23,8 @@ def split_fill_counts(labelled: DataFrame, splits: list[str], columns: list[str]
     A single global aggregate with one conditional count per pair, unpivoted
     afterwards: one pass over the data and one partial row per task.
     """
-    aggs = []
-    for s in splits:
-        for c in columns:
-            aggs.append(F.count(F.when(F.col(label) == F.lit(s), F.col(c))).alias(f"{s}\u0001{c}"))
-    wide = labelled.agg(*aggs)
+    wide = labelled.agg(*fill_counts(splits, columns, label))
     pairs = F.array(*[F.struct(F.lit(s).alias("split"), F.lit(c).alias("column_name"),
-                               F.col(f"`{s}\u0001{c}`").alias("non_null"))
+                               F.col(f"`{s}.{c}`").alias("non_null"))
                       for s in splits for c in columns])
     return wide.select(F.inline(pairs)).select("split", "column_name", "non_null")

@@ -1,147 +1,151 @@
-"""Live calls to the remote CRM, run as partition-parallel Spark jobs.
+"""Requests to the remote CRM, sent in chunks whose replies are saved as the run goes on.
+
+A *service* answers one kind of request.  :func:`live_lookup` and
+:func:`live_push` call the CRM through a transport; :func:`snapshot_lookup` and
+:func:`snapshot_push` answer from an export of its contacts, in the same format,
+to rehearse a run or to work offline.
 
 A *transport factory* is a picklable callable returning a function
-``send(path, params) -> (http_status, body)``; it is called once per partition
-on the executors, so connection pools, timeouts, retries and rate limits belong
-to the transport.  A transport failure is reported as ``(None, None)``.
-
-Each job first resumes from the response log (keys or queue rows already
-answered are not sent again), sends the rest with at most ``workers`` requests
-in flight (one per partition), appends every reply to the log, and only then
-applies the log.  Replies are written straight to the log in the same action
-that makes the calls, because re-reading a lazy plan that contains the calls
-would call again.  A retried task may repeat calls (at-least-once delivery); the
-latest-reply rule makes the repeats harmless, and speculative execution must
-stay off.
+``send(path, params) -> (http_status, body)``.  It is called once per partition
+on the executors, so connection pools, timeouts, retries and rate limits belong to
+the transport.  A transport failure is reported as ``(None, None)``.
+
+:func:`send_in_chunks` first saves the list of requests, then sends one chunk after
+the other.  A run that stops can be started again on the same folder and
+sends only the chunks without saved replies.  Within the chunk that was cut off,
+and where Spark repeats a lost task, calls can happen twice; speculative
+execution must stay off.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
-import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from leadmend.functions.payloads import (ERROR, LOOKUP_PARAMS, LOOKUP_PATH, UPDATE_PARAMS, UPDATE_PATH,
+from leadmend.functions.payloads import (LOOKUP_PARAMS, LOOKUP_PATH, NO_DATA_REPLY, UPDATE_PARAMS, UPDATE_PATH,
                                          lookup_filter_xml, update_xml)
-from leadmend.operators.queue import apply_push_log, next_batch, unsent_rows
-from leadmend.operators.resolve import fill_from_lookup_log
-from leadmend.operators.tracking import is_unresolved
-from leadmend.schemas import LOOKUP_RESPONSES, QUEUE_COLUMNS, UPDATE_RESPONSES
+from leadmend.operators.resolve import contact_matches
+from leadmend.sources.table_log import TableLog
 
 Transport = Callable[[str, dict], tuple]
 TransportFactory = Callable[[], Transport]
 
-_REPLY_FIELDS = [pa.field("requested_at", pa.timestamp("us", tz="UTC")),
-                 pa.field("logged_at", pa.timestamp("us", tz="UTC")),
-                 pa.field("http_status", pa.int32()), pa.field("body", pa.string()),
-                 pa.field("request_id", pa.int64())]
+_TIME = pa.timestamp("us", tz="UTC")
+_REPLY = "requested_at timestamp, logged_at timestamp, http_status int, body string"
+
+
+@dataclass(frozen=True)
+class Service:
+    """How to answer a table of requests: ``prepare`` runs once on all of them, ``send`` on each chunk."""
+
+    prepare: Callable[[DataFrame], DataFrame]
+    send: Callable[[DataFrame], DataFrame]
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _send_batches(factory: TransportFactory, path: str, fixed: dict[str, str], xml_param: str,
-                  key_columns: list[str]):
-    """The ``mapInArrow`` function: one transport per partition, one request per row."""
+def _live(factory: TransportFactory, path: str, fixed: dict[str, str], xml_param: str, workers: int):
+    """Sends the ``_xml`` of every row, with at most ``workers`` requests in flight."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         send = factory()
         for batch in batches:
-            table = batch.to_pydict()
-            requested, logged, statuses, bodies, ids = [], [], [], [], []
-            for xml in table["_xml"]:
+            replies = []
+            for xml in batch.column("_xml").to_pylist():
                 started = _now()
                 try:
                     status, body = send(path, {**fixed, xml_param: xml})
                 except Exception:
                     status, body = None, None
-                requested.append(started)
-                logged.append(_now())
-                statuses.append(None if status is None else int(status))
-                bodies.append(body)
-                ids.append(uuid.uuid4().int >> 65)
-            columns = {k: batch.column(batch.schema.get_field_index(k)) for k in key_columns}
-            arrays = list(columns.values()) + [pa.array(requested, _REPLY_FIELDS[0].type),
-                                               pa.array(logged, _REPLY_FIELDS[1].type),
-                                               pa.array(statuses, pa.int32()), pa.array(bodies, pa.string()),
-                                               pa.array(ids, pa.int64())]
-            fields = [batch.schema.field(k) for k in key_columns] + _REPLY_FIELDS
-            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
-
-    return run
-
-
-def call_and_log(requests: DataFrame, key_columns: list[str], factory: TransportFactory, path: str,
-                 fixed: dict[str, str], xml_param: str, log_path: str, log_columns: list[str],
-                 workers: int) -> DataFrame:
-    """Send one request per row of ``requests`` (columns ``key_columns`` + ``_xml``) and append replies.
-
-    Returns the rows appended by this call, read back from the log.
+                replies.append((started, _now(), status, body))
+            columns = [pa.array(c, t) for c, t in zip(zip(*replies, strict=True), (_TIME, _TIME, pa.int32(), pa.string()), strict=True)] \
+                if replies else [pa.array([], t) for t in (_TIME, _TIME, pa.int32(), pa.string())]
+            kept = [n for n in batch.schema.names if n != "_xml"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns],
+                                             [*kept, "requested_at", "logged_at", "http_status", "body"])
+
+    def send_all(requests: DataFrame) -> DataFrame:
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the library installed
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.drop("_xml").schema.fields)
+        return requests.repartition(workers).mapInArrow(run, f"{fields}, {_REPLY}")
+
+    return send_all
+
+
+def live_lookup(factory: TransportFactory, workers: int = 8) -> Service:
+    """Asks the CRM for the contact of each (lead_email, owner_id)."""
+    return Service(lambda r: r.withColumn("_xml", lookup_filter_xml(F.col("lead_email"), F.col("owner_id"))),
+                   _live(factory, LOOKUP_PATH, LOOKUP_PARAMS, "filterXML", workers))
+
+
+def live_push(factory: TransportFactory, field: str, value: str = "Yes", workers: int = 8) -> Service:
+    """Sets ``field`` of the contact with each row's reference_id."""
+    return Service(lambda r: r.withColumn("_xml", update_xml(F.col("reference_id"), field, value)),
+                   _live(factory, UPDATE_PATH, UPDATE_PARAMS, "xmlString", workers))
+
+
+def _answered(requests: DataFrame) -> DataFrame:
+    """The replies that ``prepare`` has attached, as if they had come just now."""
+    now = F.current_timestamp()
+    return requests.withColumns({"requested_at": now, "logged_at": now, "http_status": F.lit(200)})
+
+
+def _body(data: Column) -> Column:
+    return F.concat(F.lit('{"fcResponse":{"responseStatus":"Success","responseData":'), data, F.lit("}}"))
+
+
+def _contact(*fields: Column) -> Column:
+    return F.concat(F.lit('{"cmContact":'), *fields, F.lit("}"))
+
+
+def snapshot_lookup(contacts: DataFrame) -> Service:
+    """Answers lookups from exported ``contacts``: one contact, several, or none for the exact e-mail and owner."""
+
+    def prepare(requests: DataFrame) -> DataFrame:
+        known = contact_matches(contacts).select(F.col("email").alias("lead_email"), "owner_id", "_min_id", "_max_id")
+        first, last = (F.concat(F.lit('{"referenceId":"'), F.col(c).cast("string"), F.lit('"}')) for c in ("_min_id", "_max_id"))
+        data = F.when(F.col("_min_id").isNull(), F.lit(f'"{NO_DATA_REPLY}"')) \
+            .when(F.col("_min_id") == F.col("_max_id"), _contact(first)) \
+            .otherwise(_contact(F.lit("["), first, F.lit(","), last, F.lit("]")))
+        return requests.join(known, ["lead_email", "owner_id"], "left").withColumn("body", _body(data)).drop("_min_id", "_max_id")
+
+    return Service(prepare, _answered)
+
+
+def snapshot_push(contacts: DataFrame) -> Service:
+    """Answers pushes from exported ``contacts``: done where the contact exists."""
+
+    def prepare(requests: DataFrame) -> DataFrame:
+        known = contacts.select("reference_id").distinct().withColumn("_known", F.lit(True))
+        done = _contact(F.lit('{"referenceId":"'), F.col("reference_id").cast("string"), F.lit('","status":"Updated"}'))
+        return requests.join(known, "reference_id", "left").withColumn(
+            "body", _body(F.when(F.col("_known"), done).otherwise(F.lit(f'"{NO_DATA_REPLY}"')))).drop("_known")
+
+    return Service(prepare, _answered)
+
+
+def send_in_chunks(requests: DataFrame, service: Service, run_dir: str) -> DataFrame:
+    """Send ``requests``, which have a ``chunk`` number from 1, and return them with their replies.
+
+    Replies are saved after every chunk.  With the ``run_dir`` of a run that stopped,
+    its saved requests and replies are used and only the rest is sent.
     """
-    # Ship this module by value so executors need not have the library installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = requests.sparkSession
-    schema = (requests.select(*key_columns).schema.add("requested_at", T.TimestampType())
-              .add("logged_at", T.TimestampType()).add("http_status", T.IntegerType())
-              .add("body", T.StringType()).add("request_id", T.LongType()))
-    run_id = uuid.uuid4().hex
-    replies = (requests.repartition(workers)
-               .mapInArrow(_send_batches(factory, path, fixed, xml_param, key_columns), schema))
-    out = f"{log_path.rstrip('/')}/run={run_id}"
-    replies.select(*log_columns).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
-def remote_lookup(tracked: DataFrame, lookup_log: DataFrame, factory: TransportFactory, log_path: str,
-                  workers: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Look up every eligible tracked row's contact id; one call per distinct key not yet logged.
-
-    Returns ``(updated tracked table, replies logged by this run)``.  Eligible
-    rows with a NULL e-mail get 'Error' and no request: an empty filter would
-    match every contact of the owner.
-    """
-    logged_keys = lookup_log.select(F.col("lead_email").alias("_l_email"), F.col("owner_id").alias("_l_owner"))
-    eligible = tracked.where(is_unresolved() & F.col("lead_email").isNotNull())
-    keys = eligible.select("lead_email", F.col("fc_contact_owner_id").alias("owner_id")).distinct()
-    pending = keys.join(logged_keys, (keys["lead_email"] == logged_keys["_l_email"])
-                        & (keys["owner_id"] == logged_keys["_l_owner"]), "left_anti")
-    requests = pending.select("lead_email", "owner_id",
-                              lookup_filter_xml(F.col("lead_email"), F.col("owner_id")).alias("_xml"))
-    new_log = call_and_log(requests, ["lead_email", "owner_id"], factory, LOOKUP_PATH, LOOKUP_PARAMS, "filterXML",
-                           log_path, [f.name for f in LOOKUP_RESPONSES.fields], workers)
-    full_log = lookup_log.select(*[f.name for f in LOOKUP_RESPONSES.fields]).unionByName(new_log)
-    updated = fill_from_lookup_log(tracked, full_log)
-    no_key = is_unresolved() & F.col("lead_email").isNull()
-    updated = updated.withColumn("status", F.when(no_key, F.lit(ERROR)).otherwise(F.col("status")))
-    return updated, new_log
-
-
-def remote_push(queue: DataFrame, update_log: DataFrame, factory: TransportFactory, log_path: str,
-                field: str, value: str = "Yes", n: int = 10000,
-                workers: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Set the flag on each contact of the next batch; rows already answered are not sent again.
-
-    Returns ``(queue with statuses applied, replies logged by this run)``.  A
-    batch row with a NULL reference_id is not sent and becomes 'Error'.
-    """
-    batch = unsent_rows(next_batch(queue, n), update_log)
-    sendable = batch.where(F.col("reference_id").isNotNull())
-    requests = sendable.select("load_id", "lead_id", "reference_id",
-                               update_xml(F.col("reference_id"), field, value).alias("_xml"))
-    new_log = call_and_log(requests, ["load_id", "lead_id", "reference_id"], factory, UPDATE_PATH, UPDATE_PARAMS,
-                           "xmlString", log_path, [f.name for f in UPDATE_RESPONSES.fields], workers)
-    full_log = update_log.select(*[f.name for f in UPDATE_RESPONSES.fields]).unionByName(new_log)
-    applied = apply_push_log(queue.select(*QUEUE_COLUMNS), full_log)
-    unsendable = batch.where(F.col("reference_id").isNull()).select("load_id", "lead_id", F.lit(True).alias("_x"))
-    applied = (applied.join(unsendable, ["load_id", "lead_id"], "left")
-               .withColumn("status", F.when(F.col("_x"), F.lit(ERROR)).otherwise(F.col("status")))
-               .select(*QUEUE_COLUMNS))
-    return applied, new_log
+    saved = TableLog(spark, f"{run_dir}/requests").add(
+        "requests", service.prepare(requests).repartitionByRange(F.col("chunk")).sortWithinPartitions("chunk"))
+    replies = TableLog(spark, f"{run_dir}/replies")
+    chunks = saved.agg(F.max("chunk")).first()[0] or 0
+    done = replies.folders()
+    for chunk in range(chunks + 1):  # number 0 holds no requests, so even an empty run has a table of replies
+        if str(chunk) not in done:
+            replies.add(str(chunk), service.send(saved.where(F.col("chunk") == chunk)))
+    return replies.read()

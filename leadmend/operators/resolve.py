@@ -12,7 +12,7 @@ outcome is final and a re-run changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmend.functions.payloads import MULTIPLE, NO_DATA, SUCCESS, classify_lookup
@@ -34,12 +34,11 @@ def contact_matches(contacts: DataFrame) -> DataFrame:
             .agg(F.min("reference_id").alias("_min_id"), F.max("reference_id").alias("_max_id")))
 
 
-def _outcome_columns(min_id: str = "_min_id", max_id: str = "_max_id"):
-    status = (F.when(F.col(min_id).isNull(), F.lit(NO_DATA))
-              .when(F.col(min_id) == F.col(max_id), F.lit(SUCCESS))
-              .otherwise(F.lit(MULTIPLE)))
-    reference_id = F.when(F.col(min_id) == F.col(max_id), F.col(min_id))
-    return reference_id, status
+def outcome_columns() -> tuple[Column, Column]:
+    """(reference_id, status) of a row joined with its :func:`contact_matches`."""
+    low, high = F.col("_min_id"), F.col("_max_id")
+    status = F.when(low.isNull(), F.lit(NO_DATA)).when(low == high, F.lit(SUCCESS)).otherwise(F.lit(MULTIPLE))
+    return F.when(low == high, low), status
 
 
 def _join_matches(df: DataFrame, contacts: DataFrame, email: str, owner: str) -> DataFrame:
@@ -57,7 +56,7 @@ def resolve_by_snapshot(rows: DataFrame, contacts: DataFrame, email: str = "lead
     """
     keys = rows.select(email, owner).distinct()
     joined = _join_matches(keys, contacts, email, owner)
-    reference_id, status = _outcome_columns()
+    reference_id, status = outcome_columns()
     return joined.select(email, owner, reference_id.alias("reference_id"), status.alias("status"))
 
 
@@ -68,7 +67,7 @@ def fill_from_snapshot(tracked: DataFrame, contacts: DataFrame) -> DataFrame:
     gives the same result as resolving distinct keys first, with one join less.
     """
     joined = _join_matches(tracked, contacts, "lead_email", "fc_contact_owner_id")
-    reference_id, status = _outcome_columns()
+    reference_id, status = outcome_columns()
     eligible = is_unresolved()
     return joined.select(*[
         F.when(eligible & (status == F.lit(SUCCESS)), reference_id).otherwise(F.col(c)).alias(c)

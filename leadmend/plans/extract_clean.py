@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from leadmend.operators.audit import split_fill_counts
+from leadmend.operators.audit import fill_counts, split_fill_counts
 from leadmend.operators.extract import extract_requested_leads, order_by_lead_id
 from leadmend.operators.quarantine import label_duplicates, label_extract, label_owner
 from leadmend.schemas import CLEAN, DUPLICATE, EXTRACT_COLUMNS, KEPT, OWNERLESS, UNIQUE
@@ -75,15 +75,18 @@ def extract_and_clean(tables: Tables, out_dir: str | None = None) -> DataFrame:
     """The labelled extract: split 'duplicate', else 'ownerless', else 'clean'.
 
     With ``out_dir`` the job reads the e-mail list, saves the labelled extract,
-    writes one ascending-lead_id CSV per split and logs the non-NULL counts; the
-    returned table is the saved one.  Without it the lazy plan is returned.
+    counting the non-NULL values on the way, and writes one ascending-lead_id CSV
+    per split; the returned table is the saved one.  Without it the lazy plan is returned.
     """
     labelled = label_extract(extract(tables))
     if out_dir is None:
         return labelled
-    saved = save_progress(labelled, f"{out_dir}/extract")
-    write_splits(saved, out_dir, [CLEAN, DUPLICATE, OWNERLESS])
-    report_fill_counts(saved, [CLEAN, DUPLICATE, OWNERLESS], "cleaned extract")
+    splits = [CLEAN, DUPLICATE, OWNERLESS]
+    counts = Observation("fill counts")
+    saved = save_progress(labelled.observe(counts, *fill_counts(splits, EXTRACT_COLUMNS)), f"{out_dir}/extract")
+    for name, count in counts.get.items():
+        log.info("cleaned extract, non-null %s: %d", name, count)
+    write_splits(saved, out_dir, splits)
     return saved
 
 

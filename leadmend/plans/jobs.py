@@ -16,11 +16,15 @@ from leadmend.operators.extract import requested_keys
 from leadmend.operators.quarantine import label_duplicates
 from leadmend.operators.resolve import resolve_by_snapshot
 from leadmend.operators.tracking import ensure_tracking_columns
-from leadmend.plans import extract_clean, queue_push, reports, resolve_link
-from leadmend.schemas import EXTRACT_COLUMNS, LEAD_COLUMNS, TRACKED, UNIQUE
+from leadmend.operators.remote import snapshot_lookup, snapshot_push
+from leadmend.plans import extract_clean, lead_status, link_repair, queue_push, reports, resolve_link, run
+from leadmend.plans.crm_runs import look_up_open_rows, push_pending_rows
+from leadmend.schemas import EXTRACT_COLUMNS, LEAD_COLUMNS, QUEUE_COLUMNS, TRACKED, TRACKED_COLUMNS, UNIQUE
 from leadmend.session import new_run_dir
 from leadmend.sources.files import csv_scan, csv_sink, save_progress
-from leadmend.sources.tables import Tables
+from leadmend.sources.jdbc import scan_exported_database
+from leadmend.sources.table_log import TableLog
+from leadmend.sources.tables import Tables, table_path
 
 PUSH_BATCH = 10000
 
@@ -57,8 +61,20 @@ def _linked_leads(t: Tables) -> DataFrame:
     return update_from_join(t.lead_records.select(*LEAD_COLUMNS), stage_rows(success))
 
 
+def _logged(t: Tables, name: str, out_dir: str) -> TableLog:
+    """Table ``name`` as the first piece of a log under ``out_dir``; its files are neither copied nor changed."""
+    log = TableLog(t.spark, f"{out_dir}/{name}")
+    log.register("given", table_path(t.root, name))
+    return log
+
+
 # Extract and clean.
 
+def lead_database_scan_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read the whole exported lead database by key ranges."""
+    return scan_exported_database(spark, root, new_run_dir(spark, "lead_database_scan_from_files"))
+
+
 def extract_requested_leads(spark: SparkSession, root: str) -> DataFrame:
     """Requested leads x assessments x clients, owner filled; written as a CSV stage file."""
     return extract_clean.write_extract(Tables(spark, root), new_run_dir(spark, "extract_requested_leads"))
@@ -137,6 +153,33 @@ def update_lead_reference_ids(spark: SparkSession, root: str) -> DataFrame:
     return resolve_link.update_lead_reference_ids(t.lead_records, staged, out)
 
 
+def database_link_update(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the resolved contact ids and update the lead table from them, wholly or not at all."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "database_link_update")
+    staged = resolve_link.stage_resolved_leads(_filled_from_log(t).where(F.col("status") == F.lit(SUCCESS)), out)
+    return link_repair.update_links(_logged(t, "lead_records", out), staged, "resolved leads")
+
+
+def relink_stale_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Find new contacts for the leads whose contact has left the CRM."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "relink_stale_leads")
+    return link_repair.relink_stale_leads(_logged(t, "lead_records", out), t.assessments, t.client_accounts, t.crm_contacts, out)
+
+
+def resolve_quarantined_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Find the contact of each duplicate e-mail under all its owners."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "resolve_quarantined_duplicates")
+    return link_repair.resolve_duplicates(save_progress(_labelled(t), f"{out}/extract"), t.crm_contacts, out)
+
+
+def lead_reconciliation_status(spark: SparkSession, root: str) -> DataFrame:
+    """How far every lead has come."""
+    return lead_status.lead_reconciliation_status(Tables(spark, root), new_run_dir(spark, "lead_reconciliation_status"))
+
+
 def resolve_and_link_leads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return resolve_link.resolve_and_link(_clean(t), t.crm_contacts, t.lead_records,
@@ -151,12 +194,66 @@ def stage_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return csv_scan(spark, f"{out}/tracked_csv", schema=TRACKED)
 
 
+# Runs against the CRM.  The contact snapshot answers in its place; a live run passes another service.
+
+def remote_contact_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Look up the contact of every clean lead, one request per distinct e-mail and owner."""
+    t = Tables(spark, root)
+    return look_up_open_rows(_tracked(t), snapshot_lookup(t.crm_contacts),
+                             new_run_dir(spark, "remote_contact_lookup")).select(*TRACKED_COLUMNS)
+
+
+def retry_failed_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Reset the lookups that failed in transport, then ask again for every row still open."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "retry_failed_lookups")
+    tracked = resolve_link.reset_failed_lookups(_filled_from_log(t), out)
+    return look_up_open_rows(tracked, snapshot_lookup(t.crm_contacts), out)
+
+
+def remote_nurture_push(spark: SparkSession, root: str) -> DataFrame:
+    """Push the flag for the next batch of pending queue rows."""
+    t = Tables(spark, root)
+    return push_pending_rows(t.lead_queue.select(*QUEUE_COLUMNS), snapshot_push(t.crm_contacts),
+                             new_run_dir(spark, "remote_nurture_push"), PUSH_BATCH, batches=1).select(*QUEUE_COLUMNS)
+
+
+def drain_push_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Push the flag for every pending queue row, batch after batch."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "drain_push_queue")
+    queue = queue_push.apply_push_responses(t.lead_queue, t.update_responses, f"{out}/before")
+    return push_pending_rows(queue, snapshot_push(t.crm_contacts), out, PUSH_BATCH)
+
+
+def queue_and_push_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Queue every linked lead as a new load, then push the next batch."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "queue_and_push_leads")
+    return queue_push.queue_and_push(t.lead_records, _logged(t, "lead_queue", out), snapshot_push(t.crm_contacts), out, PUSH_BATCH)
+
+
+def run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The whole scheduled run; returns the queue after its push."""
+    t = Tables(spark, root)
+    return run.run_reconciliation(t, new_run_dir(spark, "run_reconciliation"), snapshot_lookup(t.crm_contacts),
+                                  snapshot_push(t.crm_contacts), PUSH_BATCH)["queue"]
+
+
 # Queue.
 
 def export_linked_leads_to_queue(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return queue_push.export_linked_leads_to_queue(
-        t.lead_records, t.lead_queue, f"{new_run_dir(spark, 'export_linked_leads_to_queue')}/queue")
+    loads = _logged(t, "lead_queue", new_run_dir(spark, "export_linked_leads_to_queue"))
+    return queue_push.export_linked_leads_to_queue(t.lead_records, loads, "linked leads")
+
+
+def push_retry_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Queue the pushes that failed in transport again, as a new load."""
+    t = Tables(spark, root)
+    queue = queue_ops.apply_push_log(t.lead_queue.select(*QUEUE_COLUMNS), t.update_responses)
+    loads = _logged(t, "lead_queue", new_run_dir(spark, "push_retry_plan"))
+    return queue_push.push_retry_plan(loads, queue, t.push_attempts, "failed pushes")
 
 
 def next_push_batch(spark: SparkSession, root: str) -> DataFrame:

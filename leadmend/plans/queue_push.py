@@ -1,7 +1,7 @@
 """Queue-and-push job: queue linked leads, take a batch, record push outcomes.
 
-The queue is a Parquet dataset partitioned by ``load_id``; a new export appends
-one partition and never rewrites earlier loads.
+The queue is a table log with one piece per load; a new load never rewrites
+earlier ones.
 """
 
 from __future__ import annotations
@@ -11,40 +11,47 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.functions.payloads import PENDING, REQUEST_ERROR
 from leadmend.operators.audit import row_count
-from leadmend.operators.queue import (apply_push_log, linked_leads_as_queue_rows, next_batch,
-                                      unsent_rows)
+from leadmend.operators.queue import ORDER, apply_push_log, linked_leads_as_queue_rows, next_batch, unsent_rows
+from leadmend.operators.remote import Service
+from leadmend.plans.crm_runs import push_pending_rows
 from leadmend.schemas import QUEUE_COLUMNS
 from leadmend.sources.files import save_progress
+from leadmend.sources.table_log import TableLog
 
 log = logging.getLogger(__name__)
 
 
-def next_load_id(queue: DataFrame | None) -> int:
-    """One more than the largest load id of the queue; 1 for an absent or empty queue."""
-    if queue is None:
-        return 1
-    largest = queue.agg(F.max("load_id")).first()[0]
-    return 1 if largest is None else int(largest) + 1
+def append_load(loads: TableLog, run: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to the queue as its next load, numbered from 1; earlier loads are not touched.
+
+    Returns the load as saved.  A ``run`` appends once: repeating it finds its load and
+    adds nothing.
+    """
+    known = loads.folders()
+    last = loads.read().agg(F.max("load_id")).first()[0] if known and run not in known else None
+    return loads.add(run, rows.withColumn("load_id", F.lit((last or 0) + 1).cast("bigint")))
+
+
+def export_linked_leads_to_queue(lead: DataFrame, loads: TableLog, run: str) -> DataFrame:
+    """Append every linked lead to the queue as a pending row; returns the whole queue."""
+    append_load(loads, run, linked_leads_as_queue_rows(lead))
+    return loads.read().select(*QUEUE_COLUMNS)
 
 
-def export_linked_leads_to_queue(lead: DataFrame, queue: DataFrame | None, queue_path: str) -> DataFrame:
-    """Append every linked lead as a pending row under a new load id.
+def push_retry_plan(loads: TableLog, queue: DataFrame, attempts: DataFrame, run: str) -> DataFrame:
+    """Append the leads whose push failed in transport as a new load, with how often each was sent.
 
-    ``queue`` holds the earlier loads (None when the queue does not exist yet);
-    the new load is appended to the dataset at ``queue_path`` as partition
-    ``load_id=<n>``.  Returns earlier loads plus the appended one.
+    ``queue`` holds the loads' current statuses.  A lead that failed in several loads
+    is queued once, as in the latest of them, and all its sends count.
     """
-    load_id = next_load_id(queue)
-    new_rows = linked_leads_as_queue_rows(lead).withColumn("load_id", F.lit(load_id).cast("bigint"))
-    new_rows.write.mode("append").partitionBy("load_id").parquet(queue_path)
-    spark = lead.sparkSession
-    appended = (spark.read.parquet(f"{queue_path}/load_id={load_id}")
-                .withColumn("load_id", F.lit(load_id).cast("bigint")).select(*QUEUE_COLUMNS))
-    log.info("queued load %d", load_id)
-    if queue is None:
-        return appended
-    return queue.select(*QUEUE_COLUMNS).unionByName(appended)
+    failed = queue.where(F.col("status") == REQUEST_ERROR)
+    sends = attempts.select(*ORDER, "attempt_id").distinct().groupBy(*ORDER).agg(F.count(F.lit(1)).alias("attempts"))
+    rows = failed.join(sends, ORDER, "left").groupBy("lead_id").agg(
+        F.max(F.struct("load_id", "email", "reference_id")).alias("last"), F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"))
+    new = rows.select("lead_id", "last.email", "last.reference_id", F.lit(PENDING).alias("status"), "attempts")
+    return append_load(loads, run, new).select(*QUEUE_COLUMNS, "attempts")
 
 
 def next_push_batch(queue: DataFrame, n: int = 10000, contiguous: bool = False) -> DataFrame:
@@ -71,16 +78,8 @@ def resume_push_after_stop(queue: DataFrame, update_log: DataFrame, n: int = 100
     return unsent_rows(next_batch(queue, n), update_log)
 
 
-def queue_and_push(lead: DataFrame, queue: DataFrame | None, queue_path: str, update_log: DataFrame,
-                   factory, log_path: str, field: str, value: str = "Yes", n: int = 10000,
-                   workers: int = 8, out_dir: str | None = None) -> DataFrame:
-    """Queue every linked lead under a new load, push the next batch, record the outcomes.
-
-    The queue after the push is saved to ``<out_dir>/queue`` (a new path) when
-    ``out_dir`` is given, and returned.
-    """
-    from leadmend.operators.remote import remote_push
-    full_queue = export_linked_leads_to_queue(lead, queue, queue_path)
+def queue_and_push(lead: DataFrame, loads: TableLog, service: Service, run_dir: str, n: int = 10000) -> DataFrame:
+    """Queue every linked lead under a new load, push the next ``n`` pending rows, record the outcomes under ``run_dir``."""
+    full_queue = export_linked_leads_to_queue(lead, loads, "linked leads")
     log.info("queue holds %d rows", row_count(full_queue).first()["rows"])
-    applied, _ = remote_push(full_queue, update_log, factory, log_path, field, value, n, workers)
-    return applied if out_dir is None else save_progress(applied, f"{out_dir}/queue")
+    return push_pending_rows(full_queue, service, run_dir, n, batches=1).select(*QUEUE_COLUMNS)

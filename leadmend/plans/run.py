@@ -2,7 +2,7 @@
 
 1. extract requested leads and quarantine duplicate and ownerless rows;
 2. add tracking columns to the clean rows;
-3. resolve contact ids (from the snapshot, or live through a lookup transport);
+3. look up the contact id of every open row;
 4. export the 'Success' rows, stage them and bulk-update the lead table;
 5. push the nurture flag for the next batch of the queue and record the outcomes.
 
@@ -17,33 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmend.functions.payloads import SUCCESS
-from leadmend.operators.remote import remote_lookup, remote_push
+from leadmend.operators.remote import Service
 from leadmend.plans import extract_clean, resolve_link
+from leadmend.plans.crm_runs import look_up_open_rows, push_pending_rows
 from leadmend.schemas import QUEUE_COLUMNS
-from leadmend.sources.files import save_progress, status_export
+from leadmend.sources.files import status_export
 from leadmend.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def run_reconciliation(tables: Tables, out_dir: str, push_factory, field: str, value: str = "Yes",
-                       batch_size: int = 10000, lookup_factory=None, workers: int = 8) -> dict[str, DataFrame]:
+def run_reconciliation(tables: Tables, out_dir: str, lookups: Service, pushes: Service,
+                       batch_size: int = 10000) -> dict[str, DataFrame]:
     """Run all steps; returns the saved tables of each step by name."""
     labelled = extract_clean.extract_and_clean(tables, f"{out_dir}/extract")
     tracked = resolve_link.add_tracking_columns(extract_clean.clean_rows(labelled), f"{out_dir}/tracking")
-    if lookup_factory is None:
-        resolved = resolve_link.fill_reference_ids_from_snapshot(tracked, tables.crm_contacts, f"{out_dir}/lookup")
-    else:
-        updated, _ = remote_lookup(tracked, tables.lookup_responses, lookup_factory,
-                                   f"{out_dir}/lookup_log", workers)
-        resolved = save_progress(updated, f"{out_dir}/lookup/resolved")
+    resolved = look_up_open_rows(tracked, lookups, f"{out_dir}/lookup").select(*tracked.columns)
     status_export(resolved, f"{out_dir}/export", SUCCESS)
     staged = resolve_link.stage_resolved_leads(resolved.where(F.col("status") == F.lit(SUCCESS)),
                                                f"{out_dir}/stage")
     leads = resolve_link.update_lead_reference_ids(tables.lead_records, staged, f"{out_dir}/update")
-    pushed, replies = remote_push(tables.lead_queue.select(*QUEUE_COLUMNS), tables.update_responses, push_factory,
-                                  f"{out_dir}/update_log", field, value, batch_size, workers)
-    queue = save_progress(pushed, f"{out_dir}/push/queue")
+    queue = push_pending_rows(tables.lead_queue.select(*QUEUE_COLUMNS), pushes, f"{out_dir}/push", batch_size, batches=1)
     log.info("reconciliation run wrote %s", out_dir)
     return {"labelled": labelled, "tracked": tracked, "resolved": resolved, "staged": staged,
-            "lead_records": leads, "queue": queue, "push_replies": replies}
+            "lead_records": leads, "queue": queue.select(*QUEUE_COLUMNS)}

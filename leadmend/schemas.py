@@ -33,6 +33,7 @@ LOOKUP_RESPONSES = struct(("request_id", LONG), ("lead_email", STR), ("owner_id"
 UPDATE_RESPONSES = struct(("request_id", LONG), ("load_id", LONG), ("lead_id", LONG),
                           ("reference_id", LONG), ("requested_at", TS), ("logged_at", TS),
                           ("http_status", INT), ("body", STR))
+PUSH_ATTEMPTS = struct(("attempt_id", LONG), ("load_id", LONG), ("lead_id", LONG), ("sent_at", TS), ("error", STR))
 
 INPUT_SCHEMAS = {
     "lead_email_list": LEAD_EMAIL_LIST,
@@ -43,6 +44,7 @@ INPUT_SCHEMAS = {
     "lead_queue": LEAD_QUEUE,
     "lookup_responses": LOOKUP_RESPONSES,
     "update_responses": UPDATE_RESPONSES,
+    "push_attempts": PUSH_ATTEMPTS,
 }
 
 # Stage tables.

@@ -1,11 +1,11 @@
-"""The operational database: parallel keyed reads and the staging table of the bulk update.
+"""The lead database: parallel reads by key ranges, from a server or an exported copy, and the staging table.
 
-Reads split a table into ``num_partitions`` ranges of a numeric key, one query
-per range, so the database is read by many tasks at once instead of one
-connection streaming everything.  Filters and column choices reach the
-database as a pushed-down ``WHERE`` and select list.
+A table is read in disjoint ranges of its key that hold about the same number of
+rows each, wherever the keys lie.  On a server each range is one query of its own;
+filters and column choices reach it as a ``WHERE`` and a select list.  In an
+export sorted by key, each range reads only its own row groups.
 
-The bulk update itself stays in the database: ``jdbc_stage`` replaces the
+The bulk update itself can stay in the database: ``jdbc_stage`` replaces the
 staging table with the resolved rows, and the database runs its own joined
 update from it (``UPDATE lead SET reference_id = s.reference_id FROM staging s
 WHERE lead.lead_id = s.lead_id AND lead.email = s.lead_email``).
@@ -13,69 +13,78 @@ WHERE lead.lead_id = s.lead_id AND lead.email = s.lead_email``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from leadmend.sources.files import save_progress
+from leadmend.sources.tables import read_table
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """Options of a partitioned read: ``column`` split evenly between the bounds."""
+log = logging.getLogger(__name__)
 
-    column: str
-    lower_bound: int
-    upper_bound: int
-    num_partitions: int
+#: The exported tables: name, source label and key.
+EXPORTED = [("lead_records", "lead", "lead_id"), ("assessments", "assessment", "assessment_id"),
+            ("client_accounts", "client", "client_id")]
+_SCANNED = {"row_key": "bigint", "lead_id": "bigint", "client_id": "bigint", "email": "string", "reference_id": "bigint",
+            "name": "string", "fc_contact_owner_id": "bigint"}
 
-    def options(self) -> dict[str, str]:
-        return {"partitionColumn": self.column, "lowerBound": str(self.lower_bound),
-                "upperBound": str(self.upper_bound), "numPartitions": str(self.num_partitions)}
 
+def range_filters(column: str, cuts: list[int]) -> list[str]:
+    """SQL conditions that part all values of ``column`` at ``cuts``: every row meets exactly one, null the first."""
+    cuts = sorted(set(cuts))
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} > {a} AND {column} <= {b}" for a, b in zip(cuts, cuts[1:], strict=False)]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
 
-def key_ranges(column: str, lower: int, upper: int, rows: int | None = None,
-               rows_per_partition: int = 1_000_000, max_partitions: int = 1000) -> KeyRanges:
-    """Ranges for a key between ``lower`` and ``upper`` (inclusive).
 
-    With an estimate of ``rows``, one partition per ``rows_per_partition`` rows,
-    at least one and at most ``max_partitions`` (the database's connection budget).
+def read_by_ranges(table: DataFrame, key: str, ranges: int) -> DataFrame:
+    """All rows of a file-backed ``table``, read in ``ranges`` ranges of ``key`` with about equal row counts."""
+    shares = [n / ranges for n in range(1, ranges)]
+    cuts = (table.agg(F.percentile_approx(key, shares, 10 * ranges)).first()[0] or []) if shares else []
+    return reduce(DataFrame.unionAll, [table.where(part) for part in range_filters(key, cuts)])
+
+
+def scan_exported_database(spark: SparkSession, root: str, out_dir: str, ranges: int = 8) -> DataFrame:
+    """Every row of the exported lead, assessment and client tables, under one set of columns.
+
+    A column that a table lacks is null; values stay as stored.  The rows are saved
+    under ``out_dir``, and the number read from each table is counted on the way
+    and logged.  Each table is read in ``ranges`` ranges; use 1 for a large export that
+    isn't sorted by key, which each range would have to search.
     """
-    if upper < lower:
-        raise ValueError("upper bound below lower bound")
-    wanted = 1 if rows is None else -(-rows // rows_per_partition)
-    parts = max(1, min(max_partitions, wanted, upper - lower + 1))
-    return KeyRanges(column, lower, upper + 1, parts)
-
-
-def jdbc_options(url: str, table: str, properties: dict[str, str] | None = None,
-                 ranges: KeyRanges | None = None, fetch_size: int = 10000) -> dict[str, str]:
-    """All reader options: connection, table (a name or ``(subquery) alias``), ranges and fetch size."""
-    opts = {"url": url, "dbtable": table, "fetchsize": str(fetch_size)}
-    opts.update(properties or {})
-    if ranges is not None:
-        opts.update(ranges.options())
-    return opts
-
-
-def key_bounds(spark: SparkSession, url: str, table: str, column: str,
-               properties: dict[str, str] | None = None) -> tuple[int, int, int]:
-    """(min, max, rows) of ``column``, computed by the database in one small query."""
-    probe = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n FROM {table}) bounds"
-    row = spark.read.format("jdbc").options(**jdbc_options(url, probe, properties)).load().first()
-    return int(row["lo"] or 0), int(row["hi"] or 0), int(row["n"] or 0)
-
-
-def jdbc_scan(spark: SparkSession, url: str, table: str, key: str | None = None,
-              properties: dict[str, str] | None = None, ranges: KeyRanges | None = None,
-              rows_per_partition: int = 1_000_000, max_partitions: int = 1000) -> DataFrame:
-    """Read a database table, in parallel by ranges of ``key`` when given.
-
-    Bounds are looked up in the database unless ``ranges`` is passed.  Rows
-    outside the bounds are still read (by the first and last ranges).
+    parts, counts = [], {}
+    for name, source, key in EXPORTED:
+        table = read_table(spark, root, name)
+        kept = [F.lit(source).alias("source"), F.col(key).alias("row_key")]
+        kept += [(F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c) for c, kind in _SCANNED.items() if c != "row_key"]
+        counts[name] = Observation(name)
+        parts.append(read_by_ranges(table, key, ranges).select(*kept).observe(counts[name], F.count(F.lit(1)).alias("rows")))
+    saved = save_progress(reduce(DataFrame.unionAll, parts), f"{out_dir}/scan")
+    for name, count in counts.items():
+        log.info("read %d rows of %s", count.get["rows"], name)
+    return saved
+
+
+def jdbc_options(url: str, table: str, properties: dict[str, str] | None = None, fetch_size: int = 10000) -> dict[str, str]:
+    """Reader options for a table name or ``(subquery) alias``."""
+    return {"url": url, "dbtable": table, "fetchsize": str(fetch_size), **(properties or {})}
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, key: str | None = None, properties: dict[str, str] | None = None,
+              ranges: int = 32) -> DataFrame:
+    """Read a database table; with ``key``, over ``ranges`` connections with about equal row counts.
+
+    The database itself finds where to cut the key.
     """
-    if key is not None and ranges is None:
-        lo, hi, n = key_bounds(spark, url, table, key, properties)
-        ranges = key_ranges(key, lo, hi, n, rows_per_partition, max_partitions)
-    return spark.read.format("jdbc").options(**jdbc_options(url, table, properties, ranges)).load()
+    if key is None:
+        return spark.read.format("jdbc").options(**jdbc_options(url, table, properties)).load()
+    tiles = f"(SELECT {key} AS k, NTILE({ranges}) OVER (ORDER BY {key}) AS tile FROM {table} t WHERE {key} IS NOT NULL) tiles"
+    query = f"(SELECT MAX(k) AS cut FROM {tiles} GROUP BY tile) cuts"
+    cuts = sorted(int(row["cut"]) for row in spark.read.format("jdbc").options(**jdbc_options(url, query, properties)).load().collect())
+    return spark.read.jdbc(url, table, predicates=range_filters(key, cuts[:-1]), properties={"fetchsize": "10000", **(properties or {})})
 
 
 def lead_tables(spark: SparkSession, url: str, tables: dict[str, str] | None = None,

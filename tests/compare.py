@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["lead_email_list", "lead_records", "assessments", "client_accounts", "crm_contacts",
-          "lead_queue", "lookup_responses", "update_responses"]
+          "lead_queue", "lookup_responses", "update_responses", "push_attempts"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadmend.operators.queue import queue_union
 from leadmend.schemas import TRACKED
 from leadmend.sources.files import csv_append, csv_scan, csv_sink, save_progress, status_export
-from leadmend.sources.jdbc import jdbc_options, key_ranges
+from leadmend.sources.jdbc import jdbc_options, range_filters, read_by_ranges
 
 ODD_ROWS = [
     (1, 9007199254740993, "", 7, " spaced name ", "q\"x,y@z.test", 2147483650, "Success"),
@@ -70,16 +70,23 @@ def test_status_export_one_and_all(spark, scratch):
                                                                            key=str)
 
 
-def test_key_ranges_and_options():
-    r = key_ranges("lead_id", 10, 2_000_009, rows=3_500_000)
-    assert (r.lower_bound, r.upper_bound, r.num_partitions) == (10, 2_000_010, 4)
-    assert key_ranges("id", 1, 3, rows=10**12).num_partitions == 3
-    assert key_ranges("id", 1, 10**12, rows=10**12, max_partitions=500).num_partitions == 500
-    opts = jdbc_options("jdbc:postgresql://db/leads", 'public."public.lead"', {"user": "reader"}, r)
-    assert opts["dbtable"] == 'public."public.lead"'
-    assert opts["partitionColumn"] == "lead_id" and opts["numPartitions"] == "4"
-    with pytest.raises(ValueError):
-        key_ranges("id", 5, 1)
+def test_key_ranges_cover_every_row_once(spark, scratch):
+    assert range_filters("id", []) == ["1 = 1"]
+    keys = [None, None, *([5] * 40), *range(100), 10**18, -3]
+    spark.createDataFrame([(k,) for k in keys], "id bigint").write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    for ranges in (1, 2, 7, 200):
+        parts = read_by_ranges(table, "id", ranges)
+        assert sorted((r.id is not None, r.id or 0) for r in parts.collect()) == sorted((k is not None, k or 0) for k in keys)
+    clustered = spark.range(1000).selectExpr("CASE WHEN id < 900 THEN id ELSE id * 1000000 END AS id")
+    cuts = clustered.selectExpr("percentile_approx(id, array(0.25, 0.5, 0.75))").first()[0]
+    assert [clustered.where(f).count() for f in range_filters("id", cuts)] == [250, 250, 250, 250]
+    assert read_by_ranges(table.limit(0), "id", 5).count() == 0
+
+
+def test_database_reader_options():
+    options = jdbc_options("jdbc:postgresql://db/leads", 'public."public.lead"', {"user": "reader"})
+    assert options["dbtable"] == 'public."public.lead"' and options["user"] == "reader"
 
 
 def test_split_stage_files_ascend_by_lead_id(spark, scratch):
