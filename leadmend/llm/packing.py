@@ -6,7 +6,6 @@ become smallest, which keeps many different spaces open and wastes few tokens.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -16,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.llm.byte_tokens import load_encoder
+
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: Expected pieces per packing task.  Each task leaves at most a few sequences part empty.
 BLOCK = 50_000
@@ -30,13 +31,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = load_encoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, row_hash, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID], dtype="<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, row_hash, n, a, b - a, zlib.crc32(ids[a:b].tobytes()))
