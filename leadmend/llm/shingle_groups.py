@@ -1,12 +1,16 @@
 """Near-duplicate documents: a Jaccard join over word shingles by a token-group matrix.
 
 Texts with equal shingle sets form one class, and all later work is on classes.
-Classes that agree on a band of min-hashes may be similar.  In every band bucket
-each class is first compared with the bucket's leader, which links a large group
-of copies with one comparison per member.  Buckets that still hold unlinked
-classes go through the matrix: classes near the same leader form groups, each
-group keeps the union of its members' shingles, and a class opens a group only
-when its overlap with that union could reach the similarity asked for.
+Classes that agree on a band of min-hashes may be similar, and each joins one group
+with others that agree on most bands.  A group is stored as a matrix of its
+members and the union of their shingles.  Large groups are cut into parts of
+bounded size, and the group's leader takes part in each, which ties them together.
+
+First every part is compared within itself.  Classes that agree on a band may still be
+apart, mostly because they share a widespread passage and little else.  Two similar
+sets must also share one of their rarest shingles, so only classes that do are
+compared further: the smaller side asks the other's groups, and opens a group only
+when its overlap with that group's union could reach the similarity asked for.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from leadmend.operators.identity import connected_labels
 BANDS, BAND_ROWS = 28, 4
 #: Expected members per stored group and queries per comparison block.
 GROUP_SIZE, QUERY_BLOCK = 64, 512
+#: Counters that rank shingles by frequency.
+COUNTERS = 1 << 18
 
 _RNG = np.random.default_rng(7)
 _MULTIPLIERS = _RNG.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,20 +85,71 @@ def _similar(common: int, a: int, b: int, percent: int) -> bool:
     return 100 * common >= percent * (a + b - common)
 
 
-def _compare_with_leader(percent: int):
-    """Batches of (class, leader, own, other) to the (class, leader) pairs that are similar."""
+def _matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The union of ``sets``, and which of its shingles (rows) each set (column) holds."""
+    union, row = np.unique(np.concatenate(sets), return_inverse=True)
+    matrix = np.zeros((len(union), len(sets)), dtype=np.float32)
+    matrix[row, np.repeat(np.arange(len(sets)), [len(x) for x in sets])] = 1
+    return union, matrix
+
+
+def _components(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(node, key) for the members of one part that are linked with others: a key for each component."""
+    sizes = np.array([len(x) for x in sets])
+    if len(sets) == 2:
+        common = np.intersect1d(*sets, assume_unique=True).size
+        return [(i, ids[0]) for i in ids] if _similar(common, *sizes, percent) else []
+    _, matrix = _matrix(sets)
+    common = np.rint(matrix.T @ matrix).astype(np.int64)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    key = np.arange(len(ids))
+    while True:
+        lower = np.where(linked, key, len(ids)).min(axis=1)
+        if (lower == key).all():
+            return [(i, ids[k]) for i, k, n in zip(ids, key, linked.sum(axis=1), strict=True) if n > 1]
+        key = lower
+
+
+def _compare_within(percent: int):
+    """Batches of (group, class, hashes), sorted by group, to the links (node, key) inside each group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sets = None, [], []
         for batch in batches:
-            own, other = batch.column(2), batch.column(3)
-            keep = []
-            for i in range(batch.num_rows):
-                a, b = own[i].values.to_numpy(), other[i].values.to_numpy()
-                if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-                    keep.append(False)
-                    continue
-                keep.append(_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["node", "key"]).filter(pa.array(keep, pa.bool_()))
+            found = []
+            for i, (own, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                if own != group:
+                    found += _components(ids, sets, percent) if len(ids) > 1 else []
+                    group, ids, sets = own, [], []
+                ids.append(node)
+                sets.append(batch.column(2)[i].values.to_numpy().copy())  # the batch itself can be freed
+            yield _links(found)
+        yield _links(_components(ids, sets, percent) if len(ids) > 1 else [])
+
+    return run
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], pa.int64()) for n in (0, 1)], ["node", "key"])
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """Batches of (class, label, hashes) to (class, label, shingle) for the rarest shingles of each set.
+
+    Two sets of at least ``percent`` similarity share one of these, whatever order
+    ranks the shingles, as long as all sets use the same.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = [np.empty(0, dtype=np.int64)]
+            for hashes in batch.column(2):
+                own = hashes.values.to_numpy()
+                kept = len(own) - -(-percent * len(own) // 100) + 1
+                rare.append(own[np.lexsort((own, counts[own % len(counts)]))[:kept]])
+            at = np.repeat(np.arange(batch.num_rows), [len(r) for r in rare[1:]])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                                              pa.array(np.concatenate(rare))], ["class", "label", "shingle"])
 
     return run
 
@@ -105,15 +162,13 @@ def _open_groups(percent: int):
         if len(members) and len(queries):
             ids, labels, sets = members["class"].to_numpy(), members["label"].to_numpy(), list(members["hashes"])
             sizes = np.array([len(x) for x in sets])
-            union, column = np.unique(np.concatenate(sets), return_inverse=True)
-            matrix = np.zeros((len(union), len(sets)), dtype=np.uint8)
-            matrix[column, np.repeat(np.arange(len(sets)), sizes)] = 1
+            union, matrix = _matrix(sets)
             for node, label, query in zip(queries["query"], queries["query_label"], queries["query_hashes"], strict=True):
                 at = np.minimum(np.searchsorted(union, query), len(union) - 1)
                 inside = at[union[at] == query]
                 if 100 * len(inside) < percent * max(len(query), sizes.min()):
                     continue
-                common = matrix[inside].sum(axis=0, dtype=np.int64)
+                common = np.rint(matrix[inside].sum(axis=0)).astype(np.int64)
                 similar = 100 * common >= percent * (len(query) + sizes - common)
                 found += [(node, member) for member in ids[similar & (labels != label)]]  # the others are known to be linked
         return pd.DataFrame(found, columns=["node", "key"], dtype="int64")
@@ -150,36 +205,44 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # The leader is the class that agrees with the most others over all bands: in a group of copies, the one nearest to all.
     central = shared.groupBy("class").agg(F.sum("members").alias("agreement"))
     leaders = shared.select("band", "class").join(central, "class").groupBy("band").agg(
-        F.max(F.struct("agreement", "class"))["class"].alias("leader"))
+        F.max(F.struct("agreement", "class")).alias("leader"))
 
     needed = shared.select("class").distinct()
     firsts = classes.join(needed, "class", "left_semi").select(F.col("first_doc").alias("doc_id"))
     sets = docs.join(firsts, "doc_id", "left_semi").mapInArrow(_describe(width, with_sets=True), _DESCRIBED) \
-        .select("class", "hashes").dropDuplicates(["class"]).checkpoint()
+        .select("class", "hashes").checkpoint()
 
-    pairs = shared.select("band", "class").join(leaders, "band").where(F.col("class") != F.col("leader")) \
-        .select("class", "leader").distinct()
-    led = sets.select(F.col("class").alias("leader"), F.col("hashes").alias("other"))
-    links = pairs.join(sets, "class").join(led, "leader").select("class", "leader", "hashes", "other") \
-        .mapInArrow(_compare_with_leader(percent), "node bigint, key bigint").checkpoint()
+    # Each class joins the group of the most central leader it shares a band with, in a part of bounded size.
+    homes = shared.select("band", "class").join(leaders, "band").groupBy("class").agg(F.max("leader")["class"].alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
+    homes = homes.join(sizes, "home").select("class", "home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).checkpoint()
+    visits = homes.select(F.col("home").alias("class"), "home", "part").distinct()
+    links = homes.unionByName(visits).distinct().join(sets, "class").repartition("home", "part").sortWithinPartitions("home", "part") \
+        .select(F.struct("home", "part").alias("group"), "class", "hashes") \
+        .mapInArrow(_compare_within(percent), "node bigint, key bigint").checkpoint()
     labels = _labels(classes, links)
 
     open_buckets = shared.select("class", "band").join(labels, "class")
     mixed = open_buckets.groupBy("band").agg(F.min("label").alias("_low"), F.max("label").alias("_high")) \
         .where(F.col("_low") < F.col("_high")).select("band")
-    rest = open_buckets.join(mixed, "band", "left_semi")
-    rest = rest.select("class", "band", "label").checkpoint()
-    # Classes with the same most central leader are alike; they share a group, in parts of bounded size.
-    homes = rest.join(leaders, "band").join(central.withColumnRenamed("class", "leader"), "leader") \
-        .groupBy("class", "label").agg(F.max(F.struct("agreement", "leader"))["leader"].alias("home"))
-    sizes = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
-    ranks = homes.groupBy("label").agg(F.count(F.lit(1)).alias("_size")).select("label", F.struct("_size", "label").alias("rank"))
-    homes = homes.join(sizes, "home").join(ranks, "label").select(
-        "class", "label", "rank", F.struct("home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).alias("group")).checkpoint()
-    placed = rest.select("band", "class").join(homes.select("class", "label", "rank", "group.home"), "class")
+    contested = open_buckets.join(mixed, "band", "left_semi").select("class", "label").distinct().join(sets, "class").checkpoint()
+    # Shingles are ranked by how often their remainder occurs, so the table of counts has a fixed size.
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for at, n in contested.select(F.explode("hashes").alias("h")).groupBy(F.pmod("h", F.lit(COUNTERS)).alias("at")).count().collect():
+        counts[at] = n
+    rare = contested.select("class", "label", "hashes").mapInArrow(
+        _rarest(percent, counts), "class bigint, label bigint, shingle bigint").checkpoint()
+    shared_by_more = rare.groupBy("shingle").agg(F.min("label").alias("_low"), F.max("label").alias("_high")) \
+        .where(F.col("_low") < F.col("_high")).select("shingle")
+    rest = rare.join(shared_by_more, "shingle", "left_semi").checkpoint()
+    ranks = rest.select("class", "label").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("_size")) \
+        .select("label", F.struct("_size", "label").alias("rank"))
+    homes = rest.select("class", "label").distinct().join(homes, "class").join(ranks, "label").select(
+        "class", "label", "rank", F.struct("home", "part").alias("group")).checkpoint()
+    placed = rest.select("shingle", "class").join(homes.select("class", "label", "rank", "group.home"), "class")
     # Of two components the smaller one asks, so the many members of a large one are only asked.
-    asked = placed.groupBy("band", "home").agg(F.max("rank").alias("highest"))
-    opened = placed.select("band", "class", "label", "rank").join(asked, "band").where(F.col("rank") < F.col("highest")) \
+    asked = placed.groupBy("shingle", "home").agg(F.max("rank").alias("highest"))
+    opened = placed.select("shingle", "class", "label", "rank").join(asked, "shingle").where(F.col("rank") < F.col("highest")) \
         .select("class", "label", "rank", "home").distinct()
     parts = homes.groupBy("group").agg(F.max("rank").alias("highest")).select("group", "group.home", "highest")
     opened = opened.join(parts, "home").where(F.col("rank") < F.col("highest")).select("class", "label", "group").checkpoint()
