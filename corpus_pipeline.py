@@ -29,10 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Different texts that share this id stay, and so do documents without an id.
+    """
     checkpoint_root(spark)
     first = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
