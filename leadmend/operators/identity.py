@@ -30,8 +30,14 @@ def identity_keys(lead: DataFrame) -> DataFrame:
     return by_email.unionByName(by_contact)
 
 
+#: Rows of a saved step that one task reads.
+_TASK_ROWS = 1_000_000
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Save ``df``.  Later rounds are small, so they get few tasks instead of many empty ones."""
+    saved = df.checkpoint(eager=True)
+    return saved.coalesce(max(1, -(-saved.count() // _TASK_ROWS)))
 
 
 def _roots(parents: DataFrame) -> DataFrame:

@@ -319,13 +319,19 @@ def approx_response_delay_quantiles(lookup_log: DataFrame, accuracy: int = 10000
     """Daily p50/p95/p99 of (logged_at - requested_at) in ms, one value per request id.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per day (rank error
-    1/accuracy), so a busy day never gathers its rows in one task.
+    1/accuracy), so a busy day never gathers its rows in one task.  It rounds ranks up,
+    which is far off on a day with few requests; so the sketch is read at every
+    thousandth, and each quantile takes the one at its nearest whole rank.
     """
     per_request = lookup_log.groupBy("request_id").agg(
         F.first("requested_at").alias("requested_at"), F.first("logged_at").alias("logged_at"))
     delay = ((F.unix_micros("logged_at") - F.unix_micros("requested_at")) / F.lit(1000.0)).alias("delay_ms")
-    q = F.percentile_approx(F.col("delay_ms"), [0.5, 0.95, 0.99], accuracy)
-    return (per_request.select(utc_date("requested_at").alias("day"), delay)
-            .groupBy("day").agg(q.alias("_q"))
-            .select("day", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
-                    F.col("_q")[2].alias("p99_ms")))
+    steps = [n / 1000 for n in range(1, 1001)]
+    days = per_request.select(utc_date("requested_at").alias("day"), delay).groupBy("day").agg(
+        F.percentile_approx("delay_ms", steps, accuracy).alias("_at"), F.count(F.lit(1)).alias("_n"))
+
+    def nearest(q: float) -> Column:
+        rank = F.greatest(F.round(F.col("_n") * q), F.lit(1))
+        return F.element_at("_at", F.floor(rank * 1000 / F.col("_n")).cast("int"))
+
+    return days.select("day", nearest(0.5).alias("p50_ms"), nearest(0.95).alias("p95_ms"), nearest(0.99).alias("p99_ms"))
