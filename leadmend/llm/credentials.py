@@ -16,7 +16,7 @@ KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, "secret"),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20, "identifier"),
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
-    "opaque": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{32,}", 0, 32, "secret"),
+    "opaque": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{32,}", 0, 32, "secret"),
     "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 0, 10, "endpoint"),
 }
 BASE_KINDS = ("assign", "access", "hex")
