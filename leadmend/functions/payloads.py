@@ -62,15 +62,6 @@ def update_xml(reference_id: Column, field: str, value: str = "Yes") -> Column:
         F.lit(f"</referenceId><{field}>{escaped_value}</{field}></cmContact></fcRequest>")))
 
 
-def request_params(xml_param: str, xml: Column, fixed: dict[str, str]) -> Column:
-    """The request's query parameters as a ``map<string,string>``."""
-    pairs = []
-    for key, val in fixed.items():
-        pairs += [F.lit(key), F.lit(val)]
-    pairs += [F.lit(xml_param), xml]
-    return F.create_map(*pairs)
-
-
 def _whole_value(pair: Column) -> Column:
     """The first of two array elements; NULL unless the array ends with the second, a 0."""
     whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()

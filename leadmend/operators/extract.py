@@ -17,16 +17,6 @@ from leadmend.functions.text import strip
 from leadmend.schemas import EXTRACT_COLUMNS
 
 
-def key_projection(df: DataFrame, column: str = "lead_email") -> DataFrame:
-    """The key column of an uploaded list, repeats and NULLs kept."""
-    return df.select(column)
-
-
-def aliased_projection(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def fill_missing_owner(df: DataFrame, column: str = "fc_contact_owner_id", value: int = 0) -> DataFrame:
     """Replace a NULL owner with the no-owner sentinel (0 by default)."""
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value).cast("bigint")))

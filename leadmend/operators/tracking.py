@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmend.functions.payloads import PENDING, REQUEST_ERROR
+from leadmend.functions.payloads import REQUEST_ERROR
 
 
 def ensure_tracking_columns(df: DataFrame, id_column: str = "reference_id",
@@ -34,13 +34,6 @@ def reset_tracking(df: DataFrame, id_column: str = "reference_id", status_column
                            status_column: F.lit(None).cast("string")})
 
 
-def tag_pending(df: DataFrame, status_column: str = "status") -> DataFrame:
-    """Add ``status = 'pending'`` unless the table already has a status column."""
-    if status_column in df.columns:
-        return df
-    return df.withColumn(status_column, F.lit(PENDING))
-
-
 def status_is(status: str, column: str = "status") -> Column:
     """Exact, case-sensitive equality; NULL never matches."""
     return F.col(column) == F.lit(status)

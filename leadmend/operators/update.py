@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmend.functions.payloads import SUCCESS
-
 
 class ConflictingStageError(ValueError):
     """One (lead_id, lead_email) was staged with two different reference ids."""
@@ -52,7 +50,3 @@ def update_from_join(target: DataFrame, source: DataFrame, on: dict[str, str] |
     return joined.select(*[
         F.when(F.col("_matched").isNotNull(), F.col(f"_s_{columns[c]}")).otherwise(F.col(c)).alias(c)
         if c in columns else F.col(c) for c in target.columns])
-
-
-def resolved_success_rows(tracked: DataFrame) -> DataFrame:
-    return tracked.where(F.col("status") == F.lit(SUCCESS))

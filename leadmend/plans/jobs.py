@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadmend.functions.payloads import SUCCESS
 from leadmend.operators import queue as queue_ops
-from leadmend.operators.extract import requested_keys
 from leadmend.operators.quarantine import label_duplicates
 from leadmend.operators.resolve import resolve_by_snapshot
 from leadmend.operators.tracking import ensure_tracking_columns
@@ -451,10 +450,6 @@ def approx_response_delay_quantiles(spark: SparkSession, root: str) -> DataFrame
     return reports.approx_response_delay_quantiles(Tables(spark, root).lookup_responses)
 
 
-def listed_email_keys(spark: SparkSession, root: str) -> DataFrame:
-    return requested_keys(Tables(spark, root).lead_email_list)
-
-
 # Streams: each run processes everything in the table folder, then stops.
 
 def stream_lookup_responses_to_status(spark: SparkSession, root: str) -> DataFrame:
