@@ -19,7 +19,7 @@ from leadmend.operators.remote import snapshot_lookup, snapshot_push
 from leadmend.plans import extract_clean, lead_status, link_repair, queue_push, reports, resolve_link, run
 from leadmend.plans.crm_runs import look_up_open_rows, push_pending_rows
 from leadmend.schemas import EXTRACT_COLUMNS, LEAD_COLUMNS, QUEUE_COLUMNS, TRACKED, TRACKED_COLUMNS, UNIQUE
-from leadmend.session import new_run_dir
+from leadmend.session import checkpoint_root, new_run_dir
 from leadmend.sources.files import csv_scan, csv_sink, save_progress
 from leadmend.sources.jdbc import scan_exported_database
 from leadmend.sources.table_log import TableLog
@@ -498,3 +498,12 @@ def contact_match_model(spark: SparkSession, root: str) -> DataFrame:
     scored, _ = match(t.lead_records, candidates, lead_owners(t.assessments, t.client_accounts))
     out = new_run_dir(spark, "contact_match_model")
     return save_progress(scored, f"{out}/scored_pairs")
+
+
+def owner_aware_contact_match(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each contact with a lead's e-mail is the lead's own, learned from links and the clients' owners."""
+    from leadmend.operators.matching import lead_owners, owner_aware_matches
+    checkpoint_root(spark)
+    t = Tables(spark, root)
+    contacts = reports.latest_contact_snapshot(t.crm_contacts)
+    return owner_aware_matches(t.lead_records, contacts, lead_owners(t.assessments, t.client_accounts))
