@@ -1,31 +1,36 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule rejects documents whose measure exceeds a cutoff.  Labelled documents
-decide the cutoff per stratum: the strictest one for which an exact binomial test
-shows that at most ``RISK`` of the good documents are rejected.  The error level
-is divided by the number of tests (Bonferroni), so all guarantees hold together
-with probability ``1 - ERROR``.  A rule without a proven cutoff rejects nothing.
+decide the cutoff: an exact binomial test must show that at most ``RISK`` of the good
+ones are rejected.  Languages with too few good labels for that are tested together.
+Cutoffs are tested from the loosest on, up to the first failure, which needs no
+correction; the error level is divided by the number of rules and languages
+(Bonferroni), so all guarantees hold together with probability ``1 - ERROR``.  A rule
+without a proven cutoff rejects nothing, nor does one that catches few bad documents.
 All steps are SQL functions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-RISK, ERROR = 0.01, 0.05
+RISK, ERROR = 0.02, 0.05
+#: A rule is worth its false rejections from this share of bad documents on.
+LEAST_CAUGHT = 0.1
 #: Rule -> cutoffs to test, strictest first.
 CUTOFFS = {
     "symbols_per_word": [0.1, 0.25, 0.5, 1.0, 2.0],
     "repeated_line_share": [0.1, 0.2, 0.3, 0.5, 0.8],
     "repeated_word_share": [0.05, 0.1, 0.15, 0.2, 0.25],
-    "chars_per_word": [8.0, 10.0, 12.0, 15.0, 20.0],
+    "chars_per_word": [6.0, 6.5, 7.0, 8.0, 10.0, 12.0, 15.0, 20.0],
 }
 
 
@@ -98,36 +103,49 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def proven_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """(stratum, cutoffs): per stratum, a map from rule to its strictest proven cutoff.
+    """(language, cutoffs): per labelled language, a map from rule to its strictest proven cutoff.
 
-    ``labels`` (doc_id, quality) marks good documents with quality 1; a document
-    with differing labels counts as good.  Other labels and nulls are not used.
+    ``labels`` (doc_id, quality) marks good documents with quality 1 and bad ones with 0;
+    a document with both counts as good.  Other labels and nulls are not used.
     """
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     rules = _rules()
     tests = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cutoff"), (rules[name] > cut).alias("rejected"))
                       for name, cuts in CUTOFFS.items() for cut in cuts])
-    counts = measured.where(~F.col("base_failed")).join(good, "doc_id", "left_semi") \
-        .select("stratum", F.explode(tests).alias("t")).groupBy("stratum", "t.rule", "t.cutoff") \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("t.rejected").cast("bigint")).alias("k")).checkpoint()
-    n_tests = max(1, counts.count())  # one row per stratum, rule and cutoff
-    return counts.where(binomial_tail(F.col("k"), F.col("n"), risk) <= error / n_tests) \
+
+    def total(*keys: str) -> list[Column]:
+        return [F.sum(key).alias(key) for key in keys]
+
+    counts = measured.where(~F.col("base_failed")).join(marks, "doc_id").select("language", "good", F.explode(tests).alias("t")) \
+        .groupBy("language", "t.rule", "t.cutoff").agg(
+            F.count_if("good").alias("good"), F.count_if(F.col("good") & F.col("t.rejected")).alias("good_lost"),
+            F.count_if(~F.col("good")).alias("bad"), F.count_if(~F.col("good") & F.col("t.rejected")).alias("bad_caught")).checkpoint()
+    level = error / (len(rules) * max(1, counts.select("language").distinct().count()))
+    enough = math.log(level) / math.log1p(-risk)  # so many good documents, none of them rejected, prove a cutoff
+    strata = counts.withColumn("stratum", F.when(F.col("good") >= enough, F.col("language")))
+    proven = (F.col("good_lost") <= risk * F.col("good")) & (binomial_tail(F.col("good_lost"), F.col("good"), risk) <= level)
+    looser = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    cutoffs = strata.groupBy("stratum", "rule", "cutoff").agg(*total("good", "good_lost", "bad", "bad_caught")) \
+        .withColumn("proven", F.min(proven).over(looser)) \
+        .where(F.col("proven") & (F.col("bad_caught") > 0) & (F.col("bad_caught") >= LEAST_CAUGHT * F.col("bad"))) \
         .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")) \
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    members = strata.select("language", F.col("stratum").alias("_stratum")).distinct()
+    return members.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("stratum"))).select("language", "cutoffs")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang): its counts, ``base_failed`` and ``kept``.
 
-    Texts under 20 words, or with more than 30 % of their words in repeated
-    windows, fail at once.  The others are kept unless a measure exceeds a proven
-    cutoff of their stratum, which is the language, unknown ones together.
+    Texts under 20 words (null ones have none), or with more than 30 % of their words in
+    repeated windows, fail at once.  The others are kept unless a measure exceeds a proven
+    cutoff of their language; documents without one count as a language of their own.
     """
-    measured = measure_text(docs.withColumn("stratum", F.coalesce("lang", F.lit(""))), "doc_id", "stratum").withColumn(
+    measured = measure_text(docs.withColumn("language", F.coalesce("lang", F.lit(""))), "doc_id", "language").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).checkpoint()
     cutoffs = proven_cutoffs(measured, labels)
     broken = reduce(lambda a, b: a | b, [
         F.coalesce(measure > F.col("cutoffs")[name], F.lit(False)) for name, measure in _rules().items()])
-    return measured.join(cutoffs, "stratum", "left").select(
+    return measured.join(cutoffs, "language", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~broken).alias("kept"))
