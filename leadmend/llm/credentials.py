@@ -1,9 +1,11 @@
 """Secret scan: single credentials by pattern, and multipart credentials by linking their parts.
 
-Assigned secrets, access identifiers and long hexadecimal strings are reported
-wherever they occur.  A mixed string of letters and digits or a service address
-is weak evidence alone; it is reported only when a complementary part lies in
-the same scope, a stretch of ``SCOPE`` characters.  All steps are SQL functions.
+Assigned secrets, access keys and long hexadecimal strings are reported wherever
+they occur.  A mixed string of letters and digits, a client or user name, a temporary
+access key or a service address is weak evidence alone; it is reported only when
+complementary parts lie in the same scope, a stretch of ``SCOPE`` characters: a string
+beside an identifier or address, an identifier beside a secret, and an address beside
+both.  All steps are SQL functions.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20, "identifier"),
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
     "opaque": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{32,}", 0, 32, "secret"),
+    "account": (r"""(?i)(?<![a-z0-9])(?:client_?id|user_?name|account_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[a-z0-9@._-]{3,}"""
+                r"""|(?<![a-z0-9])(?-i:ASIA[A-Z0-9]{16,})""", 0, 10, "identifier"),
     "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 0, 10, "endpoint"),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -66,14 +70,20 @@ def credential_spans(docs: DataFrame) -> DataFrame:
         starts = F.min(F.when(F.col("part") == other, F.col("start"))).over(after)
         return F.coalesce(F.col("start") - ends <= SCOPE, F.lit(False)) | F.coalesce(starts - F.col("end") <= SCOPE, F.lit(False))
 
-    strong_end = F.max(F.when(F.col("kind").isin(*BASE_KINDS), F.col("end"))).over(before)
-    strong_start = F.min(F.when(F.col("kind").isin(*BASE_KINDS), F.col("start"))).over(after)
-    covered = F.coalesce(strong_end > F.col("start"), F.lit(False)) | F.coalesce(strong_start < F.col("end"), F.lit(False))
-    return spans.select(
+    # A mixed string inside another span is that span's value, not a part of its own; so is an identifier's value.
+    def inside(*others: str) -> Column:
+        ends = F.max(F.when(F.col("kind").isin(*others), F.col("end"))).over(before)
+        starts = F.min(F.when(F.col("kind").isin(*others), F.col("start"))).over(after)
+        return F.coalesce(ends > F.col("start"), F.lit(False)) | F.coalesce(starts < F.col("end"), F.lit(False))
+
+    parts = spans.withColumns({"in_base": inside(*BASE_KINDS), "in_named": inside("account", "endpoint")}).where(
+        F.col("kind").isin(*BASE_KINDS, "endpoint") | ~F.col("in_base") & ((F.col("kind") == "account") | ~F.col("in_named")))
+    return parts.select(
         *text, "kind", "rank", "start", "end", near("identifier").alias("by_id"), near("secret").alias("by_secret"),
-        covered.alias("covered")).where(
+        near("endpoint").alias("by_endpoint")).where(
             F.col("kind").isin(*BASE_KINDS)
-            | ((F.col("kind") == "opaque") & F.col("by_id") & ~F.col("covered"))
+            | ((F.col("kind") == "opaque") & (F.col("by_id") | F.col("by_endpoint")))
+            | ((F.col("kind") == "account") & F.col("by_secret"))
             | ((F.col("kind") == "endpoint") & F.col("by_id") & F.col("by_secret"))
         ).select(*text, "kind", "rank", "start", "end")
 
