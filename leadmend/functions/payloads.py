@@ -19,6 +19,7 @@ MULTIPLE = "Multiple results"
 REQUEST_ERROR = "Request Error"
 ERROR = "Error"
 PENDING = "pending"
+UPDATED = "Updated"
 
 # The CRM's reply when a lookup matches nothing (the full stop is part of it).
 NO_DATA_REPLY = "No data found."

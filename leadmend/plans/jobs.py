@@ -255,6 +255,20 @@ def push_retry_plan(spark: SparkSession, root: str) -> DataFrame:
     return queue_push.push_retry_plan(loads, queue, t.push_attempts, "failed pushes")
 
 
+def prune_push_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the push queue before a run: a verdict for every pending row."""
+    t = Tables(spark, root)
+    queue = queue_ops.apply_push_log(t.lead_queue.select(*QUEUE_COLUMNS), t.update_responses)
+    return queue_push.prune_push_queue(queue, t.lead_records, t.crm_contacts, new_run_dir(spark, "prune_push_queue"))
+
+
+def reconcile_contacts_to_leads(spark: SparkSession, root: str) -> DataFrame:
+    """For every CRM contact, whether a lead is linked to it, fits it or is missing."""
+    t = Tables(spark, root)
+    return lead_status.contact_lead_states(t.crm_contacts, t.lead_records, t.assessments, t.client_accounts,
+                                           new_run_dir(spark, "reconcile_contacts_to_leads"))
+
+
 def next_push_batch(spark: SparkSession, root: str) -> DataFrame:
     return queue_push.next_push_batch(Tables(spark, root).lead_queue, PUSH_BATCH)
 

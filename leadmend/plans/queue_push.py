@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmend.functions.payloads import PENDING, REQUEST_ERROR
+from leadmend.functions.payloads import PENDING, REQUEST_ERROR, UPDATED
 from leadmend.operators.audit import row_count
 from leadmend.operators.queue import ORDER, apply_push_log, linked_leads_as_queue_rows, next_batch, unsent_rows
 from leadmend.operators.remote import Service
@@ -83,3 +83,29 @@ def queue_and_push(lead: DataFrame, loads: TableLog, service: Service, run_dir:
     full_queue = export_linked_leads_to_queue(lead, loads, "linked leads")
     log.info("queue holds %d rows", row_count(full_queue).first()["rows"])
     return push_pending_rows(full_queue, service, run_dir, n, batches=1).select(*QUEUE_COLUMNS)
+
+
+def prune_push_queue(queue: DataFrame, lead: DataFrame, contacts: DataFrame, out_dir: str) -> DataFrame:
+    """Drop the pending pushes that are outdated, can't succeed or aren't needed; returns every pending row's verdict.
+
+    'outdated': the lead is gone or linked to another contact.  'no contact': the contact
+    has left the CRM.  'done': it has the nurture flag already.  'repeat': an earlier
+    pending row sets its flag.  'send': the row stays.  The queue without the dropped rows
+    is written to ``<out_dir>/queue``, the dropped rows to ``<out_dir>/dropped``.
+    """
+    queue = save_progress(queue.select(*QUEUE_COLUMNS), f"{out_dir}/current")
+    flagged = queue.where(F.col("status") == UPDATED).select("reference_id", F.lit(False).alias("exists"), F.lit(True).alias("flagged"))
+    state = contacts.select("reference_id", F.lit(True).alias("exists"), F.coalesce(F.col("lead_nurture") == "Yes", F.lit(False)).alias("flagged")) \
+        .unionByName(flagged).groupBy("reference_id").agg(F.max("exists").alias("exists"), F.max("flagged").alias("flagged"))
+    links = lead.select("lead_id", F.col("reference_id").alias("linked_id"))
+    judged = save_progress(
+        queue.where(F.col("status") == PENDING).join(links, "lead_id", "left").join(state, "reference_id", "left").select(
+            *QUEUE_COLUMNS, F.when(~F.col("linked_id").eqNullSafe(F.col("reference_id")), "outdated")
+            .when(~F.coalesce("exists", F.lit(False)), "no contact").when(F.col("flagged"), "done").alias("reason")), f"{out_dir}/judged")
+    first = judged.where(F.col("reason").isNull()).groupBy("reference_id").agg(F.min(F.struct(*ORDER)).alias("first"))
+    verdict = F.coalesce("reason", F.when(F.struct(*ORDER) == F.col("first"), "send").otherwise("repeat"))
+    pending = save_progress(judged.join(first, "reference_id", "left").select(*QUEUE_COLUMNS, verdict.alias("verdict")), f"{out_dir}/pending")
+    pending.where(F.col("verdict") != "send").write.parquet(f"{out_dir}/dropped")
+    finished = queue.where(~F.col("status").eqNullSafe(PENDING))
+    finished.unionByName(pending.where(F.col("verdict") == "send").select(*QUEUE_COLUMNS)).write.parquet(f"{out_dir}/queue")
+    return pending.select("load_id", "lead_id", "reference_id", "verdict")
