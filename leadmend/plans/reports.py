@@ -295,12 +295,15 @@ def stale_queue_entries(queue: DataFrame, lead: DataFrame) -> DataFrame:
 
 # Approximate summaries (sketches with bounded error).
 
-def approx_distinct_emails_per_client(assessment: DataFrame, lead: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct lead e-mails per client (relative error ``rsd``)."""
-    emails = lead.where(F.col("email").isNotNull()).select("lead_id", "email")
+def approx_distinct_emails_per_client(assessment: DataFrame, lead: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimate of distinct lead e-mails per client, with a relative error of about 1.04 / 2**(sketch_bits / 2).
+
+    The sketches start small, so clients with few e-mails cost few bytes.
+    """
+    emails = lead.where(F.col("email").isNotNull()).select("lead_id", F.xxhash64("email").alias("email_hash"))
     return (assessment.select("client_id", "lead_id").join(emails, "lead_id", "left")
             .groupBy("client_id")
-            .agg(F.approx_count_distinct("email", rsd).cast("double").alias("distinct_emails")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("email_hash", sketch_bits)).cast("double").alias("distinct_emails")))
 
 
 def approx_heavy_clients(assessment: DataFrame, min_share: float = 0.01) -> DataFrame:
