@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmend.llm.credentials import mask_credentials, scan_credentials
+from leadmend.llm.id_marks import with_marks
 from leadmend.llm.language import UNDETERMINED, identify_languages
 from leadmend.llm.mixing import repeat_mixed
 from leadmend.llm.packing import pack_documents
@@ -34,9 +35,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     Different texts that share this id stay, and so do documents without an id.
     """
     checkpoint_root(spark)
-    first = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    ids = near_duplicate_groups(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    # Most documents are alone with their id and stay. Only the others' texts have to meet.
+    marked = with_marks(docs, ids.where(~F.col("first") | (F.col("rows") > 1)))
+    unsure = marked.where("marked").join(ids.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return marked.where(~F.col("marked")).unionByName(unsure).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

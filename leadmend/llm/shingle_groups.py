@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.llm.id_marks import with_marks
 from leadmend.llm.shingles import shingle_sets
 from leadmend.operators.identity import connected_labels
 
@@ -176,6 +177,17 @@ def _open_groups(percent: int):
     return run
 
 
+def _with_sets(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``wanted`` (class, first_doc, ...) with ``hashes``, each class's shingles, read again from its first document.
+
+    The sets are about as large as the texts, so they are made where they are needed and only the wanted ones are moved.
+    """
+    wanted = wanted.checkpoint()
+    texts = with_marks(docs, wanted.select(F.col("first_doc").alias("doc_id"))).where("marked").select("doc_id", "text")
+    sets = texts.mapInArrow(_describe(width, with_sets=True), _DESCRIBED).select("class", F.col("doc_id").alias("first_doc"), "hashes")
+    return wanted.join(sets, ["class", "first_doc"]).drop("first_doc")
+
+
 def _labels(classes: DataFrame, links: DataFrame) -> DataFrame:
     """(class, label): the component of every class under links (node, key)."""
     own = links.select(F.col("key").alias("node"), "key")
@@ -207,17 +219,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = shared.select("band", "class").join(central, "class").groupBy("band").agg(
         F.max(F.struct("agreement", "class")).alias("leader"))
 
-    needed = shared.select("class").distinct()
-    firsts = classes.join(needed, "class", "left_semi").select(F.col("first_doc").alias("doc_id"))
-    sets = docs.join(firsts, "doc_id", "left_semi").mapInArrow(_describe(width, with_sets=True), _DESCRIBED) \
-        .select("class", "hashes").checkpoint()
-
     # Each class joins the group of the most central leader it shares a band with, in a part of bounded size.
     homes = shared.select("band", "class").join(leaders, "band").groupBy("class").agg(F.max("leader")["class"].alias("home"))
     sizes = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
     homes = homes.join(sizes, "home").select("class", "home", F.pmod(F.xxhash64("class"), F.col("parts")).alias("part")).checkpoint()
     visits = homes.select(F.col("home").alias("class"), "home", "part").distinct()
-    links = homes.unionByName(visits).distinct().join(sets, "class").repartition("home", "part").sortWithinPartitions("home", "part") \
+    first_docs = classes.select("class", "first_doc")
+    links = _with_sets(homes.unionByName(visits).distinct().join(first_docs, "class"), docs, width) \
+        .repartition("home", "part").sortWithinPartitions("home", "part") \
         .select(F.struct("home", "part").alias("group"), "class", "hashes") \
         .mapInArrow(_compare_within(percent), "node bigint, key bigint").checkpoint()
     labels = _labels(classes, links)
@@ -225,7 +234,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     open_buckets = shared.select("class", "band").join(labels, "class")
     mixed = open_buckets.groupBy("band").agg(F.min("label").alias("_low"), F.max("label").alias("_high")) \
         .where(F.col("_low") < F.col("_high")).select("band")
-    contested = open_buckets.join(mixed, "band", "left_semi").select("class", "label").distinct().join(sets, "class").checkpoint()
+    contested = open_buckets.join(mixed, "band", "left_semi").select("class", "label").distinct().join(first_docs, "class")
+    contested = _with_sets(contested, docs, width).checkpoint()
+    sets = contested.select("class", "hashes")
     # Shingles are ranked by how often their remainder occurs, so the table of counts has a fixed size.
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for at, n in contested.select(F.explode("hashes").alias("h")).groupBy(F.pmod("h", F.lit(COUNTERS)).alias("at")).count().collect():
