@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 # How byte-level tokenizers part a text before merging: contractions, words, numbers, other signs, white space.
@@ -37,3 +38,11 @@ def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
         raise ValueError(f"the ids of {tokenizer_file} don't follow its merges")
     ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items()}
     return tiktoken.Encoding("byte-level", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_bytes(encoder: tiktoken.Encoding) -> np.ndarray:
+    """How many bytes of the text each id stands for."""
+    sizes = np.zeros(encoder.n_vocab, dtype=np.int64)
+    for token in [*encoder.token_byte_values(), *(t.encode() for t in encoder.special_tokens_set)]:
+        sizes[encoder.encode_single_token(token)] = len(token)
+    return sizes

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmend.llm.byte_tokens import load_encoder, token_bytes
+
 
 def section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     r"""(doc_id, section, start, end, n_tokens) for every line of ``docs`` (doc_id, text).
@@ -23,10 +24,8 @@ def section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer, processors
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)  # a token begins at its white space
+        encoder = load_encoder(tokenizer_file)
+        sizes = token_bytes(encoder)
         names = ["doc_id", "section", "start", "end", "n_tokens"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -38,9 +37,9 @@ def section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     ends = np.cumsum([len(line) + 1 for line in lines])
                     ends[-1] -= 1
                     starts = np.concatenate([[0], ends[:-1]])
-                    offsets = tokenizer.encode(text or "", add_special_tokens=False).offsets
-                    first = np.fromiter((a for a, _ in offsets), dtype=np.int64, count=len(offsets))
-                    line_of = np.minimum(np.searchsorted(ends, first, side="right"), len(lines) - 1)
+                    size = sizes[encoder.encode_to_numpy(text or "", allowed_special="all")]
+                    breaks = np.flatnonzero(np.frombuffer((text or "").encode(), dtype=np.uint8) == ord("\n"))
+                    line_of = np.searchsorted(breaks, np.cumsum(size) - size)  # by the byte that each token begins with
                     rows.append(np.full(len(lines), i))
                     for column, values in zip(columns, (
                             np.arange(len(lines)), starts, ends, np.bincount(line_of, minlength=len(lines))), strict=True):
