near_duplicate_lead_emails: make deletion variants where they meet

Symptom: near_duplicate_lead_emails shuffled about 15 rows per e-mail, one for every deleted character, and read them twice. On 1,000,000 leads (0.03 GB) it wrote 565 MB and read 1107 MB.
Evidence: 542 MB of that was one exchange of 14.8 million variants, each with its e-mail, for a self-join that gave 134 pairs.
Fix: E-mails that are equal outside a stretch of five characters now go to one task, which makes and compares the variants itself in one sorted pass, without a join. contact_match_model uses the same pairs and gets them the same way. The results are the same.
Effect: at 1 GB of input CPU 1783 -> 752 s, shuffle 7.18 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 12516 -> 3642 s, shuffle 43.15 -> 16.69 GB, spill 27.87 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 116 -> 35 s, peak JVM execution memory of a task 1376 -> 806 MB; with hot keys, at 1 GB of input CPU 2114 -> 819 s, shuffle 7.18 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -3,13 +3,13 @@
 Both avoid comparing all pairs within a group.  Clusters work on the bipartite
 graph lead -- key (a normalised e-mail or a shared contact id), so a key held
 by k leads costs k membership rows instead of k^2 edges.  Typo candidates are
-found by joining on one-character deletions of the local part, so only strings
-that can be one edit apart ever meet.
+found by equal one-character deletions of the local part, so only strings that
+can be one edit apart ever meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmend.functions.text import strip
@@ -100,40 +100,58 @@ def _local(email: Column) -> Column:
     return F.substring(email, F.lit(1), F.length(email) - F.length(_domain(email)) - 1)
 
 
-def deletion_keys(emails: DataFrame) -> DataFrame:
-    """(email, domain, variant, position): one row per one-deletion variant of the local part.
+#: Characters of the local part that may differ between the e-mails of one group.
+STRETCH = 5
+
 
-    ``position`` is the 1-based code point deleted, or 0 for the local part
-    itself.  Positions come from exploding a sequence and each variant is a pair
-    of substrings, all in generated code.
+def deletion_keys(emails: DataFrame) -> DataFrame:
+    """(email, rest, variant, position): the one-deletion variants of every e-mail's local part, grouped by ``rest``.
+
+    Where two local parts are one edit apart, everything outside a stretch of
+    ``STRETCH`` characters around the edit is equal.  So each e-mail is sent once
+    per stretch to the task of its ``rest``, a hash of all the other characters,
+    and its variants are made there instead of being sent.  Stretches are counted
+    along the longer local part of a pair; ``size`` is its length, so an e-mail
+    takes part with its own length and with one character more.  A stretch is
+    short, so few e-mails have the same ``rest``, even among numbered addresses.
+
+    ``position`` is the 1-based code point deleted, or 0 where the e-mail is the
+    shorter one and stays whole.
     """
-    local = _local(F.col("email"))
-    positions = emails.select("email", F.explode(F.sequence(F.lit(0), F.length(local))).alias("position"))
-    pos = F.col("position")
-    variant = F.when(pos == 0, local).otherwise(
-        F.concat(F.substring(local, F.lit(1), pos - 1), F.substring(local, pos + 1, F.lit(1 << 30))))
-    return positions.select("email", _domain(F.col("email")).alias("domain"), variant.alias("variant"), "position")
-
-
-def one_edit_pairs(left: DataFrame, right: DataFrame, ordered: bool = False) -> DataFrame:
-    """(email_a, email_b): different e-mails of one domain whose local parts are exactly one edit apart.
-
-    ``left`` and ``right`` are ``deletion_keys`` outputs.  Two different strings
-    are one insertion, deletion or substitution apart exactly when they share a
-    deletion variant where one side deleted nothing (the insertion) or both
-    deleted the same position (the substitution); strings that share only
-    variants with different deleted positions, such as a transposition, are two
-    edits apart.  So the check is a grouped OR over the shared variants, with no
-    edit-distance computation, and only strings that can be one edit apart ever
-    meet.  ``ordered`` keeps each unordered pair once, as email_a < email_b.
+    local, domain = _local(F.col("email")), _domain(F.col("email"))
+    size, start, position = F.col("size"), F.col("start"), F.col("position")
+    end = F.least(start + STRETCH, size)
+    stretches = (emails.select("email", F.explode(F.array(F.length(local), F.length(local) + 1)).alias("size")).where(size > 0)
+                 .select("email", "size", F.explode(F.sequence(F.lit(0), size - 1, F.lit(STRETCH))).alias("start")))
+    rest = F.xxhash64(domain, size, start, F.left(local, start), F.right(local, size - end))
+    positions = F.when(size > F.length(local), F.array(F.lit(0))).otherwise(F.sequence(start + 1, end))
+    variant = F.when(position == 0, local).otherwise(
+        F.concat(F.substring(local, F.lit(1), position - 1), F.substring(local, position + 1, F.lit(1 << 30))))
+    # Each task makes about three rows of every one it gets, so small partitions aren't merged by their size.
+    tasks = int(emails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (stretches.withColumn("rest", rest).repartition(tasks, "rest")
+            .select("email", "rest", F.explode(positions).alias("position"))
+            .select("email", "rest", F.concat(variant, F.lit("@"), domain).alias("variant"), "position"))
+
+
+def one_edit_pairs(keys: DataFrame) -> DataFrame:
+    """(email_a, email_b): different e-mails of one domain whose local parts are exactly one edit apart, in both orders.
+
+    ``keys`` is a ``deletion_keys`` output.  Two different strings are one
+    insertion, deletion or substitution apart exactly when they share a deletion
+    variant where one side deleted nothing (the insertion) or both deleted the
+    same position (the substitution); strings that share only variants with
+    different deleted positions, such as a transposition, are two edits apart.
+    So there is no edit-distance computation, and only strings that can be one
+    edit apart ever meet.
     """
-    a = left.select(F.col("email").alias("email_a"), "domain", "variant", F.col("position").alias("_pa"))
-    b = right.select(F.col("email").alias("email_b"), "domain", "variant", F.col("position").alias("_pb"))
-    differ = (F.col("email_a") < F.col("email_b")) if ordered else (F.col("email_a") != F.col("email_b"))
-    one_edit = (F.col("_pa") == 0) | (F.col("_pb") == 0) | (F.col("_pa") == F.col("_pb"))
-    return (a.join(b, ["domain", "variant"]).where(differ)
-            .groupBy("email_a", "email_b").agg(F.max(one_edit).alias("_one_edit"))
-            .where(F.col("_one_edit")).select("email_a", "email_b"))
+    sharing = Window.partitionBy("rest", "variant")
+    shared = keys.withColumn("_sharing", F.count(F.lit(1)).over(sharing)).where(F.col("_sharing") > 1)
+    met = shared.withColumn("_others", F.collect_list(F.struct("email", "position")).over(sharing)) \
+        .select(F.col("email").alias("email_a"), "position", F.explode("_others").alias("_b"))
+    one_edit = (F.col("position") == 0) | (F.col("_b.position") == 0) | (F.col("position") == F.col("_b.position"))
+    return (met.where((F.col("email_a") != F.col("_b.email")) & one_edit)
+            .select("email_a", F.col("_b.email").alias("email_b")).distinct())
 
 
 def near_duplicate_emails(lead: DataFrame) -> DataFrame:
@@ -144,6 +162,5 @@ def near_duplicate_emails(lead: DataFrame) -> DataFrame:
     """
     emails = (lead.where(F.col("email").isNotNull()).select(normalised_email(F.col("email")).alias("email"))
               .distinct().where(F.size(F.split(F.col("email"), "@", -1)) == 2))
-    keys = deletion_keys(emails)
-    pairs = one_edit_pairs(keys, keys, ordered=True)
+    pairs = one_edit_pairs(deletion_keys(emails)).where(F.col("email_a") < F.col("email_b"))
     return pairs.select("email_a", "email_b", _domain(F.col("email_a")).alias("domain"))

@@ -5,7 +5,7 @@ Names and addresses below are made up for the test.
 
 import itertools
 
-from leadmend.operators.identity import email_identity_clusters, near_duplicate_emails
+from leadmend.operators.identity import deletion_keys, email_identity_clusters, near_duplicate_emails, one_edit_pairs
 
 LEADS = [
     (1, "ana@x.test", None), (2, " ANA@x.test", 500), (3, "bob@x.test", 500), (4, "cy@x.test", 0),
@@ -130,3 +130,30 @@ def test_one_edit_pairs_count_characters_not_bytes(spark):
             if edit_distance(a.split("@")[0], b.split("@")[0]) == 1}
     assert got == want
     assert ("eva@d.test", "éva@d.test", "d.test") in got
+
+
+def test_one_edit_pairs_at_every_place_of_long_local_parts(spark):
+    """One and two edits anywhere in local parts of 9 to 13 characters, with runs of equal letters."""
+    base = "aabcdefghhij"
+    once = {base[:i] + new + base[i + cut:] for i in range(len(base) + 1) for new in ("", "a", "x") for cut in (0, 1)}
+    twice = {w[:-2] + w[-1:] + w[-2:-1] for w in once} | {"x" + w[:-1] for w in once}
+    rows = [(i, f"{w}@{d}.test", None) for i, (w, d) in enumerate(itertools.product(sorted(once | twice), "de"))]
+    got = [tuple(r) for r in near_duplicate_emails(spark.createDataFrame(rows + rows[:9], SCHEMA)).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == brute_pairs(rows)
+
+
+def test_variants_are_made_where_they_meet(spark):
+    """Every e-mail has more variants than characters, so no exchange may carry them."""
+    lead = spark.createDataFrame(LEADS, SCHEMA)
+    plan = near_duplicate_emails(lead)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert exchanges and not [line for line in exchanges if "variant" in line]
+
+
+def test_one_edit_pairs_of_odd_values(spark):
+    """A value without '@' is all domain; NULL has no pairs."""
+    emails = spark.createDataFrame([("abc",), ("@abc",), ("x@abc",), ("",), (None,), ("a@b@abc",), ("a@@abc",)], "email string")
+    got = {tuple(r) for r in one_edit_pairs(deletion_keys(emails)).collect()}
+    pairs = {("abc", "@abc"), ("abc", "x@abc"), ("@abc", "x@abc"), ("a@b@abc", "a@@abc")}
+    assert got == pairs | {(b, a) for a, b in pairs}
