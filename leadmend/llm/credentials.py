@@ -98,8 +98,10 @@ def scan_credentials(docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("_spans"))
     found = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
     kept = [c for c in docs.columns if c.lower() != "spans"]
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left") \
-        .select(*[docs[c] for c in kept], F.coalesce("_spans", F.expr(
+    # The hash is a column of its own, so that a caller who doesn't need the text doesn't have it sent to the join.
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    return hashed.join(found, hashed["doc_id"].eqNullSafe(found["_id"]) & (hashed["_text_hash"] == found["_hash"]), "left") \
+        .select(*[hashed[c] for c in kept], F.coalesce("_spans", F.expr(
             "cast(array() as array<struct<start:bigint,rank:int,end:bigint,kind:string>>)")).alias("spans"))
 
 

@@ -43,3 +43,10 @@ def test_digest_of_credentials_in_a_table(spark, scratch):
 
 def test_table_without_rows(spark):
     assert found(spark, []) == {}
+
+
+def test_texts_are_not_joined_when_only_spans_are_needed(spark):
+    docs = spark.createDataFrame([(1, "a", "en"), (2, None, "en")], "doc_id long, text string, lang string")
+    plan = scan_credentials(docs).select("doc_id", "spans")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "text#" in line]
