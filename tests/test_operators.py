@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadmend.operators.extract import email_semi_join, extract_requested_leads, lead_client_join
-from leadmend.operators.quarantine import duplicate_rows, label_extract, split_by_owner, unique_rows
+from leadmend.operators.quarantine import duplicate_rows, label_extract, split_by_owner, unique_rows, with_key_count
 from leadmend.operators.queue import global_rank, next_batch, push_batch_plan, queue_union, resume_offset
 from leadmend.operators.resolve import fill_from_snapshot, resolve_by_snapshot
 from leadmend.operators.tracking import ensure_tracking_columns, filter_linked, filter_unresolved, reset_tracking
@@ -24,6 +24,16 @@ def test_duplicates_whole_groups_null_equals_null(spark):
     assert values(unique_rows(df, "k"), "k") == ["A", "b"]
 
 
+def test_key_counts_of_every_row(spark):
+    """Keys with NULLs and identical rows count too; only counts above 1 are joined."""
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", 1), (None, None), (None, None), (None, 1)]
+    counted = with_key_count(spark.createDataFrame(rows, "k string, n int"), ["k", "n"])
+    assert sorted(map(tuple, counted.collect()), key=str) == sorted(
+        [(*row, rows.count(row)) for row in rows], key=str)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "> 1)" in plan[plan.index("Join"):]
+
+
 def test_split_by_owner_keeps_null(spark):
     df = spark.createDataFrame([(0,), (7,), (None,)], "fc_contact_owner_id bigint")
     kept, ownerless = split_by_owner(df)
